@@ -483,3 +483,102 @@ def table_storage_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_live_files(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.dangling_live_files(_src(spark, folder, "storage_files"), _src(spark, folder, "live_files"))
+
+
+# Bronze ingestion ----------------------------------------------------------------------------
+
+ORDERS_RUN1_BEFORE = datetime(2025, 3, 26)
+CUSTOMERS_RUN1_BEFORE = datetime(2025, 3, 27)
+CUSTOMER_TEXT_COLUMNS = ("customer_id", "first_name", "last_name", "email")
+CUSTOMER_TIME_COLUMNS = ("updated_at",)
+RAW_ORDERS_PROPERTIES = {"layer": "bronze", "pii": "false", "comment": "raw order changes"}
+RAW_CUSTOMERS_PROPERTIES = {"layer": "bronze", "pii": "true", "comment": "raw customer changes"}
+
+
+def ingest_orders(lines: DataFrame, table: str, quarantine: str, clock=None):
+    """One triggered bronze run for JSON-lines order files: quarantine, then load."""
+    from tierline.streaming import incremental
+
+    incremental.write_quarantine(_unloaded(lines, table), quarantine)
+    return incremental.load_new_files(lines, table, incremental.json_parser, RAW_ORDERS_PROPERTIES, clock)
+
+
+def ingest_customers(lines: DataFrame, table: str, clock=None):
+    """One triggered bronze run for customer CSV files matched by header name."""
+    from tierline.streaming import incremental
+
+    parser = incremental.csv_parser(CUSTOMER_TEXT_COLUMNS, CUSTOMER_TIME_COLUMNS)
+    return incremental.load_new_files(lines, table, parser, RAW_CUSTOMERS_PROPERTIES, clock)
+
+
+def _unloaded(lines: DataFrame, table: str) -> DataFrame:
+    from tierline.streaming.incremental import PROGRESS
+    from tierline.sources.storage import path_exists
+
+    spark = lines.sparkSession
+    if not path_exists(spark, f"{table}/{PROGRESS}"):
+        return lines
+    return lines.join(spark.read.parquet(f"{table}/{PROGRESS}").select("file_path"), "file_path", "left_anti")
+
+
+def bronze_orders_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.streaming.incremental import read_bronze
+
+    root = new_run_folder(spark, "bronze_orders_ingest")
+    table = f"{root}/bronze/raw_orders"
+    ingest_orders(_src(spark, folder, "order_landing"), table, f"{root}/bronze/raw_orders_quarantine")
+    return read_bronze(spark, table)
+
+
+def bronze_customers_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.streaming.incremental import read_bronze
+
+    root = new_run_folder(spark, "bronze_customers_ingest")
+    table = f"{root}/bronze/raw_customers"
+    ingest_customers(_src(spark, folder, "customer_landing"), table)
+    return read_bronze(spark, table)
+
+
+def orders_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Three triggered runs: files landed before the stop, then all files, then a rerun."""
+    from tierline.streaming.incremental import read_bronze
+
+    root = new_run_folder(spark, "orders_ingest_restart")
+    table, quarantine = f"{root}/bronze/raw_orders", f"{root}/bronze/raw_orders_quarantine"
+    lines = _src(spark, folder, "order_landing")
+    stop = F.timestamp_micros(F.lit(_micros(ORDERS_RUN1_BEFORE)))
+    ingest_orders(lines.filter(F.col("landed_at") < stop), table, quarantine)
+    ingest_orders(lines, table, quarantine)
+    ingest_orders(lines, table, quarantine)
+    return read_bronze(spark, table)
+
+
+def customers_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.streaming.incremental import read_bronze
+
+    root = new_run_folder(spark, "customers_ingest_restart")
+    table = f"{root}/bronze/raw_customers"
+    lines = _src(spark, folder, "customer_landing")
+    stop = F.timestamp_micros(F.lit(_micros(CUSTOMERS_RUN1_BEFORE)))
+    ingest_customers(lines.filter(F.col("landed_at") < stop), table)
+    ingest_customers(lines, table)
+    ingest_customers(lines, table)
+    return read_bronze(spark, table)
+
+
+def order_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.sources.landing import json_quarantine
+
+    return json_quarantine(_src(spark, folder, "order_landing"))
+
+
+def customer_header_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.sources.landing import header_variants
+
+    return header_variants(_src(spark, folder, "customer_landing"))
+
+
+def landing_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.sources.landing import field_drift_report
+
+    return field_drift_report(_src(spark, folder, "order_landing"))
