@@ -582,3 +582,88 @@ def landing_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     from tierline.sources.landing import field_drift_report
 
     return field_drift_report(_src(spark, folder, "order_landing"))
+
+
+# Streaming -------------------------------------------------------------------------------------
+
+DEDUP_DELAY = "10 minutes"
+ORDER_CHANGE_IDENTITY = ("order_id", "updated_at", "customer_id", "product_id", "amount", "country_code",
+                         "order_status", "referrer_campaign")
+
+
+def stream_order_history(stream: DataFrame, target: str, checkpoint: str, event_log: str | None = None):
+    """Keep the silver order history current from a stream of bronze order changes."""
+    from tierline.plans.specs import CLEAN_ORDERS
+    from tierline.streaming.changes import apply_changes
+
+    s = CLEAN_ORDERS
+    query = apply_changes(stream, target, checkpoint, list(s.keys), s.sequence_by, 2, s.rules,
+                          s.except_columns, s.name, event_log, properties=s.properties,
+                          prepare=layers.typed_order_changes)
+    query.awaitTermination()
+    return query
+
+
+def stream_latest_customers(stream: DataFrame, target: str, checkpoint: str, event_log: str | None = None):
+    """Keep the latest-row customer table current from a stream of bronze customer changes."""
+    from tierline.plans.specs import CLEAN_CUSTOMERS
+    from tierline.streaming.changes import apply_changes
+
+    s = CLEAN_CUSTOMERS
+    query = apply_changes(stream, target, checkpoint, list(s.keys), s.sequence_by, 1, s.rules,
+                          s.except_columns, s.name, event_log, properties=s.properties)
+    query.awaitTermination()
+    return query
+
+
+def stream_orders_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.sources.tables import read_source_stream
+    from tierline.streaming.changes import read_scd_table
+
+    root = new_run_folder(spark, "stream_orders_scd2")
+    target = f"{root}/silver/clean_orders"
+    stream_order_history(read_source_stream(spark, folder, "order_changes"), target,
+                         f"{root}/checkpoints/clean_orders", f"{root}/system/event_log")
+    return read_scd_table(spark, target)
+
+
+def stream_customers_scd1(spark: SparkSession, folder: str) -> DataFrame:
+    from tierline.sources.tables import read_source_stream
+    from tierline.streaming.changes import read_scd_table
+
+    root = new_run_folder(spark, "stream_customers_scd1")
+    target = f"{root}/silver/clean_customers"
+    stream_latest_customers(read_source_stream(spark, folder, "customer_feed"), target,
+                            f"{root}/checkpoints/clean_customers", f"{root}/system/event_log")
+    return read_scd_table(spark, target)
+
+
+def silver_orders_checked_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Append rule-checked bronze order rows to a silver table as a plain stream."""
+    from tierline.sources.tables import read_source_stream
+    from tierline.streaming.changes import append_checked
+
+    root = new_run_folder(spark, "silver_orders_checked_stream")
+    target = f"{root}/silver/checked_orders"
+    query = append_checked(read_source_stream(spark, folder, "order_changes"), target,
+                           f"{root}/checkpoints/checked_orders", ORDER_RULES, "checked_orders",
+                           f"{root}/system/event_log", {"layer": "silver", "pii": "false"},
+                           cluster_by=("customer_id", "updated_at"))
+    query.awaitTermination()
+    return spark.read.parquet(target).drop("batch")
+
+
+def stream_order_dedup_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze order changes with redeliveries dropped within a 10-minute lateness bound."""
+    from tierline.sources.tables import read_source_stream
+    from tierline.streaming.changes import drop_redeliveries
+
+    root = new_run_folder(spark, "stream_order_dedup_watermark")
+    target = f"{root}/bronze/raw_orders_deduplicated"
+    deduped = drop_redeliveries(read_source_stream(spark, folder, "order_changes"), "updated_at",
+                                DEDUP_DELAY, ORDER_CHANGE_IDENTITY)
+    query = (deduped.writeStream.format("parquet").option("path", target)
+             .option("checkpointLocation", f"{root}/checkpoints/dedup").outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(target)

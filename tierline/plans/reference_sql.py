@@ -81,6 +81,8 @@ SILVER_ORDERS_SCD2 = f"WITH {ORDER_HISTORY_CTES} SELECT * FROM order_history"
 
 ORDERS_LATEST_SCD1 = f"WITH {ORDER_HISTORY_CTES} SELECT * EXCLUDE (__start_at, __end_at) FROM order_history WHERE __end_at IS NULL"
 
+SILVER_ORDERS_CHECKED_STREAM = f"SELECT * FROM order_changes WHERE {_POSITIVE_AMOUNT}"
+
 SILVER_CUSTOMERS_SCD1 = f"WITH {CLEAN_CUSTOMERS_CTES} SELECT * FROM clean_customers"
 
 CUSTOMER_HISTORY_SCD2 = f"""
@@ -450,6 +452,9 @@ WHERE trim(line) = '' OR NOT coalesce(json_valid(line) AND json_type(line) = 'OB
 
 ORACLE_SQL = {
     "silver_orders_scd2": SILVER_ORDERS_SCD2,
+    "stream_orders_scd2": SILVER_ORDERS_SCD2,
+    "stream_customers_scd1": SILVER_CUSTOMERS_SCD1,
+    "silver_orders_checked_stream": SILVER_ORDERS_CHECKED_STREAM,
     "orders_latest_scd1": ORDERS_LATEST_SCD1,
     "silver_customers_scd1": SILVER_CUSTOMERS_SCD1,
     "customer_history_scd2": CUSTOMER_HISTORY_SCD2,

@@ -181,8 +181,8 @@ def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, staging:
     """Replace rows with the same key and insert the rest, rewriting only touched buckets.
 
     Spark cannot overwrite files it is reading, so the touched buckets are recomputed into
-    ``staging`` (a fresh folder of this run) and then published with dynamic partition
-    overwrite. Single writer; readers may see a half-published state while it runs.
+    ``staging`` (a fresh folder of this run, outside the table folder) and then published
+    with dynamic partition overwrite. Single writer; readers may see a half-published state while it runs.
     Returns the number of rewritten buckets.
     """
     props = table_properties(spark, path)

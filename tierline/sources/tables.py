@@ -17,3 +17,15 @@ def table_path(folder: str, name: str) -> str:
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of the lakehouse folder ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_source_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The table ``name`` as a file stream: each new Parquet file of the table becomes
+    (part of) a micro-batch, oldest first. The schema is taken from the table as it is."""
+    schema = read_source(spark, folder, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(folder.rstrip("/"))
+    )
