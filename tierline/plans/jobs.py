@@ -667,3 +667,46 @@ def stream_order_dedup_watermark(spark: SparkSession, folder: str) -> DataFrame:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(target)
+
+
+# Whole-pipeline and upkeep jobs ----------------------------------------------------------------
+
+COMPACTION_TARGET_BYTES = 128 * 1024 * 1024
+
+
+def nightly_medallion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Two nightly runs over the landed files; the second finds nothing new. Returns the
+    orders fact."""
+    from tierline.plans.pipeline import LakehouseLayout, run_pipeline
+
+    layout = LakehouseLayout(new_run_folder(spark, "nightly_medallion_run"))
+    order_lines = _src(spark, folder, "order_landing")
+    customer_lines = _src(spark, folder, "customer_landing")
+    catalog = _src(spark, folder, "product_catalog")
+    first = run_pipeline(spark, order_lines, customer_lines, catalog, layout, "run-1")
+    second = run_pipeline(spark, order_lines, customer_lines, catalog, layout, "run-2")
+    if second["rebuilt"]:
+        raise RuntimeError("a rerun with no new files must not rebuild the tables")
+    return spark.read.parquet(first["gold"]["fct_orders"])
+
+
+def compact_table(spark: SparkSession, table: str, keys, target_bytes: int = COMPACTION_TARGET_BYTES) -> str:
+    """Compact a table written earlier in this run into ``<table>_compacted`` and remove
+    the old files once the new table is complete. Returns the new location."""
+    from tierline.sources.storage import compact, delete_own_path
+
+    target = f"{table}_compacted"
+    compact(spark, table, target, keys, target_bytes)
+    delete_own_path(spark, table)
+    return target
+
+
+def nightly_table_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and compact the three gold tables by their clustering keys, then list the
+    storage files past retention that no live version uses (the removal candidates)."""
+    paths = _publish_all(spark, folder, "nightly_table_upkeep")
+    for name, path in paths.items():
+        compact_table(spark, path, GOLD_CLUSTERING[name])
+    return upkeep.expired_files(
+        _src(spark, folder, "storage_files"), _src(spark, folder, "live_files"), AS_OF, tables=GOLD_TABLES
+    ).drop("age_hours")

@@ -455,6 +455,7 @@ ORACLE_SQL = {
     "stream_orders_scd2": SILVER_ORDERS_SCD2,
     "stream_customers_scd1": SILVER_CUSTOMERS_SCD1,
     "silver_orders_checked_stream": SILVER_ORDERS_CHECKED_STREAM,
+    "compact_order_changes": "SELECT * FROM order_changes",
     "orders_latest_scd1": ORDERS_LATEST_SCD1,
     "silver_customers_scd1": SILVER_CUSTOMERS_SCD1,
     "customer_history_scd2": CUSTOMER_HISTORY_SCD2,
