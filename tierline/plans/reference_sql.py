@@ -448,7 +448,7 @@ ORDER_LANDING_QUARANTINE = """
 SELECT file_path, line_number,
        CASE WHEN trim(line) = '' THEN 'empty' ELSE 'not_json' END AS reason, line
 FROM order_landing
-WHERE trim(line) = '' OR NOT coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false)"""
+WHERE trim(line) = '' OR NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"""
 
 ORACLE_SQL = {
     "silver_orders_scd2": SILVER_ORDERS_SCD2,

@@ -35,10 +35,10 @@ def read_landed_lines(spark: SparkSession, path: str, pattern: str | None = None
     Each file is read whole (``wholetext``) so line numbers are exact; the final empty
     piece after a trailing newline is not a line.
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.regexp_replace(F.col("value"), "\n\\z", "").alias("_text"),

@@ -54,6 +54,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """TRUE when ``path`` holds at least one ``column=<value>`` partition folder."""
+    fs, hpath = _fs_path(spark, f"{path}/{column}=*")
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """Data files (name does not start with ``_`` or ``.``) under a folder, with sizes."""
     fs, hpath = _fs_path(spark, path)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tierline.operators import cdc
 from tierline.operators.quality import Rule, expectation_metrics, keep_valid, raise_on_fail
 from tierline.plans.publish import append_progress_event
-from tierline.sources.storage import BUCKET, bucket_of, path_exists, set_table_properties
+from tierline.sources.storage import BUCKET, bucket_of, has_partitions, set_table_properties
 
 # Staged buckets go to a sibling folder of the table, one sub-folder per batch id.
 STAGING = ".staging"
@@ -48,7 +48,7 @@ def merge_changes(
     """Fold one batch of checked changes into the stored SCD table at ``target``."""
     keys = list(keys)
     tagged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    if not path_exists(spark, f"{target}/_SUCCESS"):
+    if not has_partitions(spark, target, BUCKET):
         table = _capture(tagged.drop(BUCKET), keys, sequence_by, scd_type).withColumn(BUCKET, bucket_of(keys, buckets))
         _publish(table, target)
         return
