@@ -710,3 +710,7 @@ def nightly_table_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.expired_files(
         _src(spark, folder, "storage_files"), _src(spark, folder, "live_files"), AS_OF, tables=GOLD_TABLES
     ).drop("age_hours")
+
+
+def rescued_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rescued_field_report(_src(spark, folder, "customer_feed"))

@@ -450,6 +450,14 @@ SELECT file_path, line_number,
 FROM order_landing
 WHERE trim(line) = '' OR NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"""
 
+RESCUED_FIELD_REPORT = """
+WITH fields AS (
+  SELECT unnest(json_keys(_rescued_data)) AS field_name, _file_path, _ingestion_ts
+  FROM customer_feed WHERE _rescued_data IS NOT NULL AND json_valid(_rescued_data)
+)
+SELECT field_name, count(*) AS rows, count(DISTINCT _file_path) AS files, min(_ingestion_ts) AS first_ingested_at
+FROM fields GROUP BY field_name"""
+
 ORACLE_SQL = {
     "silver_orders_scd2": SILVER_ORDERS_SCD2,
     "stream_orders_scd2": SILVER_ORDERS_SCD2,
@@ -506,4 +514,5 @@ ORACLE_SQL = {
     "nightly_table_upkeep": NIGHTLY_TABLE_UPKEEP,
     "customer_header_variants": CUSTOMER_HEADER_VARIANTS,
     "order_landing_quarantine": ORDER_LANDING_QUARANTINE,
+    "rescued_field_report": RESCUED_FIELD_REPORT,
 }
