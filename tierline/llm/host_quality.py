@@ -35,6 +35,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``
     (words in runs of five words that the text has more than once).
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(source, "\n"), lambda line: line.rlike(NOT_SPACE))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
@@ -80,6 +81,7 @@ def host_rates(measured: DataFrame, host: str, failed: str) -> DataFrame:
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text", min_words: int = 10, max_repeat_percent: int = 20, max_host_rate: float = 0.5) -> DataFrame:
     """``docs`` without its text, measured, with ``base_failed``, ``host_failure_rate`` and ``kept``."""
+    docs = docs.drop("base_failed", "host_failure_rate", "kept")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = saved(text_measures(docs, text).withColumn("base_failed", failed), "text_measures")
     rates = host_rates(measured, host, "base_failed").select(F.col(host).alias("_host"), F.col("failure_rate").alias("host_failure_rate"))

@@ -45,6 +45,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text`` and their number in ``dropped_lines``."""
+    docs = docs.drop("dropped_lines")
     known = boilerplate_lines(docs, site, text, max_ratio, min_pages)
     kept = F.filter("_split", lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_hash(line)), F.lit(False)))
     joined = (

@@ -76,7 +76,7 @@ def mix_sources(
     total_tokens: float | None = None, max_epochs: int = 4, seed: int = 0, text: str = "text",
 ) -> DataFrame:
     """The chosen rows of ``docs``, once for each epoch that takes them, with ``n_tokens`` and ``epoch`` (from 0)."""
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("n_tokens", "epoch")
     levels, columns = list(levels), [F.col(f"`{c}`") for c in docs.columns]
     leaf = F.xxhash64(*[F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in levels]).alias("_leaf")
     row = F.xxhash64(*[c.cast("string") for c in columns]).alias("_row")

@@ -297,8 +297,9 @@ def score(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame:
     ``base_score`` is what a model of single tokens with add-one smoothing gives. The
     perplexity of a text is ``10 ** (-score / n_tokens)``.
     """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [c for c in docs.columns if c != text]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema), SCORES])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text), SCORES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,4 +312,4 @@ def score(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame:
                 rest = batch.slice(row, end - row).columns[:-1]
                 yield pa.RecordBatch.from_arrays([*rest, *map(pa.array, columns)], [*others, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return docs.select(*others, text).mapInArrow(run, schema)
+    return docs.select(*[f"`{c}`" for c in others], f"`{text}`").mapInArrow(run, schema)

@@ -60,6 +60,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     tokens as little-endian unsigned 32-bit numbers. The other columns are those of
     ``docs`` but the text.
     """
+    docs = docs.drop("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
     others = [c for c in docs.columns if c != text]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text), PIECE])

@@ -107,6 +107,7 @@ def find_spans(docs: DataFrame, text: str = "text", min_score: float = 0.5, reac
 
     A word that raises a score may stand up to ``reach`` characters before the span.
     """
+    docs = docs.drop(into)
     source = F.col(f"`{text}`")
     others = [F.col(f"`{c}`") for c in docs.columns]
     matched = docs.select(*others, *[

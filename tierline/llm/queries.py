@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import host_quality, line_dedup, mixture, ngram_lm, packing, personal_data, shards, toxicity, vector_search
+from tierline.llm import host_quality, jaccard_join, line_dedup, mixture, ngram_lm, packing, personal_data, shards, toxicity, vector_search
 from tierline.session import new_run_folder
 from tierline.sources.tables import read_source
 
@@ -91,11 +91,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that a mixture over domains, languages and sources takes, by epoch.
+def domain_of(source: str) -> Column:
+    """A source's domain: its name without the number at its end."""
+    return F.regexp_replace(source, "[0-9]+$", "")
 
-    A source's domain is its name without the number at its end.
-    """
-    domain = F.regexp_replace("source", "[0-9]+$", "")
-    docs = read_source(spark, folder, "documents").withColumn("domain", domain)
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that a mixture over domains, languages and sources takes, by epoch."""
+    docs = read_source(spark, folder, "documents").withColumn("domain", domain_of("source"))
     return mixture.mix_sources(docs, ["domain", "lang", "source"]).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the group of near copies that they belong to."""
+    docs = read_source(spark, folder, "documents").select("doc_id", "text")
+    return jaccard_join.similar_groups(docs).drop("_row")

@@ -60,6 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", ranges: int
 
     The slots of a shard are numbered from 0 without gaps.
     """
+    docs = docs.drop("size", "text_crc32", "shard", "slot")
     spark, source = docs.sparkSession, F.coalesce(F.col(f"`{text}`"), F.lit(""))
     others = [c for c in docs.columns if c != text]
     rows = saved(

@@ -115,9 +115,8 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str =
 
     The text itself is left out unless ``keep_text``.
     """
+    docs = docs.drop(into)
     others = [c for c in docs.columns if keep_text or c != text]
-    if into in others:
-        raise ValueError(f"docs already has a column {into}")
     fields = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in others]).schema), f"`{into}` double"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
