@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,29 +57,27 @@ def text_features(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.
     return pairs >> bits, pairs & ((1 << bits) - 1)
 
 
-def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, bits: int, epochs: int, alpha: float, beta: float, l1: float, l2: float) -> ToxicityModel:
-    """Go over the texts' features ``epochs`` times, one text a step.
+def fit_ftrl(features: np.ndarray, first: np.ndarray, labels: np.ndarray, bits: int, epochs: int, alpha: float, beta: float, l1: float, l2: float) -> ToxicityModel:
+    """Go over all texts ``epochs`` times, one text a step; text k has ``features[first[k]:first[k + 1]]``.
 
-    The intercept is a weight like the others but without L1.
+    The last feature, ``1 << bits``, is the intercept. It belongs to every text and has no L1.
     """
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
-    penalty = np.full((1 << bits) + 1, l1)
-    penalty[-1] = 0
 
-    def weights(at) -> np.ndarray:
-        return np.where(np.abs(z[at]) <= penalty[at], 0, (np.sign(z[at]) * penalty[at] - z[at]) / ((beta + np.sqrt(n[at])) / alpha + l2))
+    def weights(at: np.ndarray) -> np.ndarray:
+        push, penalty = z[at], np.where(at < 1 << bits, l1, 0.0)
+        return np.where(np.abs(push) <= penalty, 0, (np.sign(push) * penalty - push) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
     order = np.random.default_rng(0)
     for _ in range(epochs):
-        for k in order.permutation(len(texts)):
-            at = texts[k]
-            w = weights(at)
+        for k in order.permutation(len(labels)):
+            at = features[first[k] : first[k + 1]]
+            w, seen = weights(at), n[at]
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
-            z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
-            n[at] += g * g
-    final = weights(np.arange(len(z)))
-    kept = np.flatnonzero(final[:-1])
-    return ToxicityModel(bits, float(final[-1]), kept, final[kept])
+            z[at] += g - (np.sqrt(seen + g * g) - np.sqrt(seen)) / alpha * w
+            n[at] = seen + g * g
+    kept = np.flatnonzero(np.abs(z[:-1]) > l1)
+    return ToxicityModel(bits, float(weights(np.array([1 << bits]))[0]), kept, weights(kept))
 
 
 def train(
@@ -94,20 +91,21 @@ def train(
         .orderBy("h", "label").limit(max_rows)
     )
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts, labels = [], []
-        for frame in frames:
-            for row, end, data, offsets in text_blocks(pa.array(frame["text"], pa.string())):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, counts, labels = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], []
+        for batch in batches:
+            for row, end, data, offsets in text_blocks(batch.column(0), 1 << 20):
                 at, feature = text_features(data, offsets, bits)
-                cuts = np.searchsorted(at, np.arange(1, end - row))
-                texts += [np.append(x, 1 << bits) for x in np.split(feature, cuts)]
-            labels += frame["label"].tolist()
-        model = fit_ftrl(texts, np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
-        yield pd.DataFrame({"i": np.append(model.indices, 1 << bits), "w": np.append(model.weights, model.intercept)})
+                last = np.searchsorted(at, np.arange(1, end - row + 1))
+                features.append(np.insert(feature.astype(np.int32), last, 1 << bits))
+                counts.append(np.diff(last, prepend=0) + 1)
+            labels += batch.column(1).to_pylist()
+        model = fit_ftrl(np.concatenate(features), np.cumsum(np.concatenate(counts)), np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(model.indices, 1 << bits)), pa.array(np.append(model.weights, model.intercept))], ["i", "w"])
 
-    found = sample.coalesce(1).mapInPandas(run, "i bigint, w double").toPandas().sort_values("i")
-    found = found if len(found) else pd.DataFrame({"i": [1 << bits], "w": [0.0]})
-    return ToxicityModel(bits, float(found["w"].iloc[-1]), found["i"].to_numpy()[:-1], found["w"].to_numpy()[:-1])
+    found = sorted(tuple(r) for r in sample.select("text", "label").coalesce(1).mapInArrow(run, "i bigint, w double").collect())
+    indices, weights = zip(*found[:-1], strict=True) if len(found) > 1 else ((), ())
+    return ToxicityModel(bits, found[-1][1] if found else 0.0, np.array(indices, np.int64), np.array(weights, float))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score", keep_text: bool = False) -> DataFrame:
@@ -116,18 +114,20 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str =
     The text itself is left out unless ``keep_text``.
     """
     docs = docs.drop(into)
+    place = docs.columns.index(text)
     others = [c for c in docs.columns if keep_text or c != text]
-    fields = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in others]).schema), f"`{into}` double"]
+    fields = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if keep_text or f.name != text), f"`{into}` double"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << model.bits)
         weights[model.indices] = model.weights
         for batch in batches:
             scores = [np.empty(0)]
-            for row, end, data, offsets in text_blocks(batch.column(len(others))):
+            for row, end, data, offsets in text_blocks(batch.column(place), 1 << 20):
                 at, feature = text_features(data, offsets, model.bits)
                 total = np.bincount(at, weights[feature], end - row) + model.intercept
                 scores.append(1 / (1 + np.exp(-np.clip(total, -35, 35))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(scores))], [*others, into])
+            columns = [c for k, c in enumerate(batch.columns) if keep_text or k != place]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(scores))], [*others, into])
 
-    return docs.select(*[f"`{c}`" for c in others], F.col(f"`{text}`").alias("_scored")).mapInArrow(run, ", ".join(fields))
+    return docs.mapInArrow(run, ", ".join(fields))
