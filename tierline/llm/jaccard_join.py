@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.components import connected_components
-from tierline.llm.tables import saved
+from tierline.llm.tables import broadcast_if_small, saved
 from tierline.llm.words import hashed_words, mix, text_blocks
 
 WIDTH, SLOTS = 5, 24
@@ -215,9 +215,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     possible = tiles.groupBy("_task").applyInArrow(_link_tiles, "a bigint, b bigint")
     maybe = connected_components(possible)
 
-    members = saved(nodes.select("_set", "_row", "n_shingles").join(maybe, F.col("_set") == F.col("node")).drop("node"), "members")
+    members = nodes.select("_set", "_row", "n_shingles").join(maybe, F.col("_set") == F.col("node"))
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_chunks"))
-    texts = source.join(members.join(sizes, "component"), "_row").select("_set", "_text", _chunked(F.col("component"), F.col("_chunks")).alias("_tile"))
+    wanted = saved(members.join(sizes, "component").select("_row", "_set", "component", "_chunks"), "members")
+    texts = source.join(broadcast_if_small(wanted), "_row").select("_set", "_text", _chunked(F.col("component"), F.col("_chunks")).alias("_tile"))
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / TILE_SHINGLES))
     exact = texts.withColumn("_task", F.pmod(F.xxhash64("_tile"), F.lit(tasks))).groupBy("_task").applyInArrow(_link_texts, "a bigint, b bigint")
     groups = connected_components(exact)
@@ -233,11 +234,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group: one with the smallest id. Rows without text all stay."""
-    groups = similar_groups(docs, id_column, text)
-    lone = groups.filter("n_shingles = 0").select("_row", F.lit(True).alias("_all"))
+    groups = saved(similar_groups(docs, id_column, text), "groups")
+    lone = groups.filter("n_shingles = 0").select("_row").distinct()
     best = groups.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col(f"`{id_column}`").isNull(), F.col(f"`{id_column}`"), "_row"))["_row"].alias("_row"))
-    kept = best.select("_row", F.lit(False).alias("_all")).union(lone).distinct()
+    repeated = groups.groupBy("_row").agg((F.count("*") > 1).alias("_repeated"))
+    kept = best.join(repeated, "_row").select("_row", "_repeated").union(lone.select("_row", F.lit(False)))
     row = F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`"))
-    again = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.withColumn("_row", row).join(kept, "_row").withColumn("_copy", again).filter("_all OR _copy = 1").select(*columns)
+    found = docs.withColumn("_row", row).join(broadcast_if_small(saved(kept, "kept")), "_row")
+    # Only rows that occur more than once, id and text alike, have to meet to leave one.
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    one = found.filter("_repeated").withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
+    return found.filter("NOT _repeated").union(one).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.session import new_run_folder
 
@@ -13,3 +14,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``df``, a table of a few short columns, marked for broadcast if it has no more than ``max_rows``.
+
+    A larger one is left to the join that Spark chooses.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
