@@ -104,10 +104,18 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col(cdc.END).isNull()).alias("current_orders"),
     )
     g = _gold(spark, folder)
-    fact = g["fct_orders"].agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(F.col("customer_email").isNull()).alias("unmatched_customers"),
-        F.count_if(F.col("baseline_price").isNull()).alias("unmatched_products"),
+    # A matched row may hold a NULL email or price, so matches are counted by key.
+    customers = g["dim_customers"].select(F.col("customer_id").alias("_customer"))
+    products = g["dim_products"].select(F.col("product_id").alias("_product"))
+    fact = (
+        layers.latest_orders(changes)
+        .join(customers, F.col("customer_id") == F.col("_customer"), "left")
+        .join(products, F.col("product_id") == F.col("_product"), "left")
+        .agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.count_if(F.col("_customer").isNull()).alias("unmatched_customers"),
+            F.count_if(F.col("_product").isNull()).alias("unmatched_products"),
+        )
     )
     names = ["bronze_rows", "dropped_rows", "warned_rows", "versions", "current_orders",
              "fact_rows", "unmatched_customers", "unmatched_products"]
@@ -356,13 +364,20 @@ def refresh_fct_orders(spark: SparkSession, table: str, changes: DataFrame, feed
                        catalog: DataFrame, staging: str) -> int:
     """Incremental fact refresh: build orders past the table's high-water mark, upsert them.
 
+    An empty table is built in full. An order whose latest change is past the mark has that
+    change among those past the mark, so older changes aren't read.
     Returns the number of rewritten buckets (0 when nothing is newer than the mark).
     """
-    from tierline.sources.storage import upsert_bucketed
-
-    existing = spark.read.parquet(table)
-    mark = marts.high_water_mark(existing, "order_date")
-    updates = marts.newer_than(layers.gold_models(changes, feed, catalog)["fct_orders"], mark, "order_date")
+    from tierline.sources.storage import BUCKET, bucket_of, has_partitions, set_table_properties, table_properties, upsert_bucketed
+
+    mark = marts.high_water_mark(spark.read.parquet(table), "order_date") if has_partitions(spark, table, BUCKET) else None
+    updates = layers.gold_models(marts.newer_than(changes, mark, "updated_at"), feed, catalog)["fct_orders"]
+    if mark is None:
+        buckets = int(table_properties(spark, table).get("buckets", 64))
+        built = updates.withColumn(BUCKET, bucket_of(["order_id"], buckets)).repartition(BUCKET)
+        built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+        set_table_properties(spark, table, {"bucket_keys": "order_id", "buckets": buckets})
+        return buckets
     return upsert_bucketed(spark, table, updates, staging)
 
 

@@ -1,6 +1,7 @@
 """Lazy silver and gold compositions over the bronze feeds.
 
-Each function returns a DataFrame plan; nothing runs until it is consumed. Rules are
+Each function returns a DataFrame plan; but for ``gold_models``, which counts the rules
+first, nothing runs until it is consumed. Rules are
 enforced inside the plan (``checked_rows``): a FAIL violation raises when the plan runs,
 so no result built on violating input can be produced.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators import cdc, marts
-from tierline.operators.quality import checked_rows
+from tierline.operators.quality import checked_rows, expectation_metrics, raise_on_fail
 from tierline.plans.specs import CLEAN_CUSTOMERS, CLEAN_ORDERS, LINEAGE_COLUMNS
 
 
@@ -53,6 +54,16 @@ def customer_history(customer_feed: DataFrame) -> DataFrame:
     return cdc.scd2(checked, list(s.keys), s.sequence_by, ("_rescued_data",) + LINEAGE_COLUMNS)
 
 
+def require_rules(order_changes: DataFrame, customer_feed: DataFrame) -> None:
+    """Count the order and customer rules over both feeds and raise on a FAIL violation.
+
+    A join may push a filter on its key below the check of a lazy plan, which would hide
+    violating rows. Counting first can't miss them.
+    """
+    for source, spec in ((typed_order_changes(order_changes), CLEAN_ORDERS), (customer_feed, CLEAN_CUSTOMERS)):
+        raise_on_fail(expectation_metrics(source, spec.rules).collect(), spec.name)
+
+
 def gold_models(
     order_changes: DataFrame,
     customer_feed: DataFrame,
@@ -62,8 +73,9 @@ def gold_models(
     """The three gold models: ``dim_customers``, ``dim_products`` and ``fct_orders``.
 
     The fact reads the current order versions (one per order) rather than every version,
-    so ``order_id`` stays unique.
+    so ``order_id`` stays unique. Rules are counted before anything is planned.
     """
+    require_rules(order_changes, customer_feed)
     dim_c = marts.dim_customers(clean_customers(customer_feed))
     dim_p = marts.dim_products(product_catalog)
     fact = marts.fct_orders(latest_orders(order_changes), dim_c, dim_p, now)

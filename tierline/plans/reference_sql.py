@@ -146,8 +146,10 @@ SELECT (SELECT count(*) FROM order_changes) AS bronze_rows,
        (SELECT count(*) FROM order_history) AS versions,
        (SELECT count(*) FROM order_history WHERE __end_at IS NULL) AS current_orders,
        (SELECT count(*) FROM fct_orders) AS fact_rows,
-       (SELECT count(*) FROM fct_orders WHERE customer_email IS NULL) AS unmatched_customers,
-       (SELECT count(*) FROM fct_orders WHERE baseline_price IS NULL) AS unmatched_products"""
+       (SELECT count(*) FROM fct_orders WHERE customer_id IS NULL OR customer_id NOT IN
+           (SELECT customer_id FROM dim_customers)) AS unmatched_customers,
+       (SELECT count(*) FROM fct_orders WHERE product_id IS NULL OR product_id NOT IN
+           (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)) AS unmatched_products"""
 
 INGESTION_VOLUME_BY_DAY = """
 SELECT CAST(timezone('UTC', _ingestion_ts) AS DATE) AS ingest_day, count(*) AS row_count,

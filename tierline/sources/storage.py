@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """TRUE when ``path`` is an existing folder."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     """TRUE when ``path`` holds at least one ``column=<value>`` partition folder."""
     fs, hpath = _fs_path(spark, f"{path}/{column}=*")
@@ -189,20 +195,21 @@ def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, staging:
 
     Spark cannot overwrite files it is reading, so the touched buckets are recomputed into
     ``staging`` (a fresh folder of this run, outside the table folder) and then published
-    with dynamic partition overwrite. Single writer; readers may see a half-published state while it runs.
+    with dynamic partition overwrite. The updates are staged there too, so they are computed once. Single writer; readers may see a half-published state while it runs.
     Returns the number of rewritten buckets.
     """
     props = table_properties(spark, path)
     keys = props["bucket_keys"].split(",")
     buckets = int(props["buckets"])
-    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    updates.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").parquet(f"{staging}/updates")
+    tagged = spark.read.parquet(f"{staging}/updates")
     touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
     existing = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
     merged = existing.join(tagged.select(*keys), keys, "left_anti").unionByName(tagged)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/buckets")
+    staged = spark.read.parquet(f"{staging}/buckets")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return len(touched)

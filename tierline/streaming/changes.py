@@ -55,18 +55,18 @@ def merge_changes(
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    stored = spark.read.parquet(target).filter(F.col(BUCKET).isin(touched))
+    stored = spark.read.option("mergeSchema", "true").parquet(target).filter(F.col(BUCKET).isin(touched))
     touched_keys = tagged.select(*keys).distinct()
     untouched = stored.join(touched_keys, keys, "left_anti")
     previous = stored.join(touched_keys, keys, "left_semi")
     if scd_type == 2:
         previous = previous.drop(cdc.START, cdc.END)
-    columns = [c for c in previous.columns if c != BUCKET]
-    changes = previous.select(*columns).unionByName(tagged.select(*columns))
+    # a column that appears in a later batch is added; rows stored before it hold NULL
+    changes = previous.drop(BUCKET).unionByName(tagged.drop(BUCKET), allowMissingColumns=True)
     recomputed = _capture(changes, keys, sequence_by, scd_type).withColumn(BUCKET, bucket_of(keys, buckets))
-    merged = untouched.unionByName(recomputed.select(*untouched.columns))
+    merged = untouched.unionByName(recomputed, allowMissingColumns=True)
     # Spark cannot overwrite files it is reading, so the touched buckets are staged first
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     _publish(spark.read.parquet(staging), target)
 
 
@@ -129,7 +129,7 @@ def apply_changes(
 
 def read_scd_table(spark: SparkSession, target: str) -> DataFrame:
     """The stored SCD table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+    return spark.read.option("mergeSchema", "true").parquet(target).drop(BUCKET)
 
 
 def append_checked(
@@ -173,6 +173,8 @@ def drop_redeliveries(stream: DataFrame, event_time: str, delay: str, keys: Sequ
     """Drop repeated changes within an event-time lateness bound.
 
     State for a key is kept until the watermark (max event time minus ``delay``) passes
-    it, so the bound also bounds the state. A copy arriving later than the bound is kept.
+    it, so the bound also bounds the state. A change whose event time is older than the
+    watermark of earlier micro-batches is dropped, even when it arrives for the first time:
+    choose ``delay`` to cover the lateness that the feed may have.
     """
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
