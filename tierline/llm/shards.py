@@ -31,7 +31,7 @@ def _splitters(rows: DataFrame, ranges: int, total: int) -> list[float]:
     chance = F.col("_size") * (ranges * SAMPLES_PER_RANGE / total)
     draw = F.pmod(F.xxhash64("_order", "_row", F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
     keys = np.sort([r[0] for r in rows.filter(draw < chance).select("_order").collect()])
-    at = np.unique(keys[np.arange(1, ranges) * len(keys) // ranges]) if len(keys) else []
+    at = np.unique(keys[np.arange(1, ranges) * len(keys) // ranges]) if len(keys) else [0.0]
     return [-math.inf, *map(float, at), math.inf]
 
 
