@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.tables import broadcast_if_small, saved
+
 
 def _line_hash(line: Column) -> Column:
     """A line's hash; null for an empty line."""
@@ -46,7 +48,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text`` and their number in ``dropped_lines``."""
     docs = docs.drop("dropped_lines")
-    known = boilerplate_lines(docs, site, text, max_ratio, min_pages)
+    known = broadcast_if_small(saved(boilerplate_lines(docs, site, text, max_ratio, min_pages), "boilerplate"), 50_000)
     kept = F.filter("_split", lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_hash(line)), F.lit(False)))
     joined = (
         docs.withColumn("_site", F.xxhash64(f"`{site}`")).join(known, "_site", "left")
