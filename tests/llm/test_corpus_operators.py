@@ -102,6 +102,15 @@ def test_toxicity_generalises(spark, docs, none):
     assert {r.score for r in toxicity.score(docs, untrained).collect()} == {0.5}
 
 
+def test_toxicity_sample(spark):
+    """Copies count once, long texts and missing labels don't count, and the size is near the bound."""
+    rows = [*((f"text {k}", k % 2) for k in range(3000)), *[("a copy", 0)] * 2000, ("a copy", 1), ("long " * 50, 1), (None, 1), ("unlabelled", None)]
+    frame = spark.createDataFrame(rows, "text string, label int")
+    everything = {r.text: r.label for r in toxicity.labelled_sample(frame, "text", "label", 5000, 100).collect()}
+    assert everything == {f"text {k}": k % 2 for k in range(3000)} | {"a copy": 1}
+    assert 1000 <= toxicity.labelled_sample(frame, "text", "label", 1000, 100).count() <= 1400
+
+
 def test_boilerplate_lines(spark):
     rows = [(k, f"menu\nown line {k}\n\n menu ", "site") for k in range(20)] + [(20, "menu\nother", "small"), (21, None, "site"), (22, "menu", None)]
     out = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}

@@ -6,11 +6,12 @@ and lose punctuation at their ends. FTRL keeps a learning rate for each weight a
 term leaves most weights at zero, so a model is a short list of indices and weights, which
 Spark ships with the scoring function.
 
-Fitting is sequential by nature, so it runs in one task, over a bounded sample: at most
-``max_rows`` labelled texts and ``max_chars`` characters of each, the smallest by a seeded
-hash of the text. Scoring reads every whole text. Rows without a label or text are not
-learned from; with no rows to learn from, every text scores one half. Null and empty texts
-score what the intercept alone gives.
+Fitting is sequential by nature, so it runs in one task, over the features of a bounded
+sample: at most ``max_rows`` distinct labelled texts, the first by a hash of the text. Texts
+of over ``max_chars`` characters are not in it. Copies count once, as toxic if one of them is
+marked so. Scoring reads every whole text. Rows without a label or text are not learned from;
+with no rows to learn from, every text scores one half. Null and empty texts score what the
+intercept alone gives.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ def text_features(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.
     return pairs >> bits, pairs & ((1 << bits) - 1)
 
 
-def fit_ftrl(features: np.ndarray, first: np.ndarray, labels: np.ndarray, bits: int, epochs: int, alpha: float, beta: float, l1: float, l2: float) -> ToxicityModel:
-    """Go over all texts ``epochs`` times, one text a step; text k has ``features[first[k]:first[k + 1]]``.
+def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, bits: int, epochs: int, alpha: float, beta: float, l1: float, l2: float) -> ToxicityModel:
+    """Go over all texts ``epochs`` times, one text a step; each is an array of its features.
 
     The last feature, ``1 << bits``, is the intercept. It belongs to every text and has no L1.
     """
@@ -71,7 +72,7 @@ def fit_ftrl(features: np.ndarray, first: np.ndarray, labels: np.ndarray, bits:
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for k in order.permutation(len(labels)):
-            at = features[first[k] : first[k + 1]]
+            at = texts[k]
             w, seen = weights(at), n[at]
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
             z[at] += g - (np.sqrt(seen + g * g) - np.sqrt(seen)) / alpha * w
@@ -80,30 +81,47 @@ def fit_ftrl(features: np.ndarray, first: np.ndarray, labels: np.ndarray, bits:
     return ToxicityModel(bits, float(weights(np.array([1 << bits]))[0]), kept, weights(kept))
 
 
+def labelled_sample(labelled: DataFrame, text: str, label: str, max_rows: int, max_chars: int) -> DataFrame:
+    """Distinct short enough texts as ``h``, ``text`` and ``label``, a few more than ``max_rows`` at most.
+
+    Texts are chosen by their hashes before any of them is shuffled.
+    """
+    usable = F.col(label).isin(0, 1) & (F.length(text) <= max_chars)
+    rows = labelled.filter(usable).select(F.xxhash64(text).alias("h"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    distinct = rows.agg(F.approx_count_distinct("h", 0.02)).first()[0]
+    share = 1.2 * max_rows / max(distinct, 1)
+    if share < 1:
+        rows = rows.filter(F.col("h") < int((share - 0.5) * 2**64))
+    return rows.groupBy("h").agg(F.first("text").alias("text"), F.max("label").alias("label"))
+
+
 def train(
     labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 20_000, max_chars: int = 20_000,
     bits: int = 22, epochs: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0,
 ) -> ToxicityModel:
     """Fit a model to ``labelled`` rows; ``label`` is 0 or 1."""
-    rows = labelled.filter(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    sample = (
-        rows.select(F.xxhash64(text).alias("h"), F.substring(text, 1, max_chars).alias("text"), F.col(label).cast("int").alias("label"))
-        .orderBy("h", "label").limit(max_rows)
-    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, counts, labels = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], []
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_blocks(batch.column(0), 1 << 20):
+            for row, end, data, offsets in text_blocks(batch.column(1), 1 << 20):
                 at, feature = text_features(data, offsets, bits)
                 last = np.searchsorted(at, np.arange(1, end - row + 1))
-                features.append(np.insert(feature.astype(np.int32), last, 1 << bits))
-                counts.append(np.diff(last, prepend=0) + 1)
+                found = np.insert(feature.astype(np.int32), last, 1 << bits)
+                ends = np.append(0, last + np.arange(1, end - row + 1)).astype(np.int32) * 4
+                blobs = pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(found)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), batch.column(2).slice(row, end - row), blobs], ["h", "label", "features"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(0)]
             labels += batch.column(1).to_pylist()
-        model = fit_ftrl(np.concatenate(features), np.cumsum(np.concatenate(counts)), np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
+        model = fit_ftrl(texts, np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(model.indices, 1 << bits)), pa.array(np.append(model.weights, model.intercept))], ["i", "w"])
 
-    found = sorted(tuple(r) for r in sample.select("text", "label").coalesce(1).mapInArrow(run, "i bigint, w double").collect())
+    sample = labelled_sample(labelled, text, label, max_rows, max_chars).mapInArrow(features, "h bigint, label int, features binary")
+    chosen = sample.orderBy("h").limit(max_rows).select("features", "label")
+    found = sorted(tuple(r) for r in chosen.coalesce(1).mapInArrow(fit, "i bigint, w double").collect())
     indices, weights = zip(*found[:-1], strict=True) if len(found) > 1 else ((), ())
     return ToxicityModel(bits, found[-1][1] if found else 0.0, np.array(indices, np.int64), np.array(weights, float))
 
