@@ -20,8 +20,7 @@ TOXIC = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier gives a toxicity under 0.7. It learns from the ``labels`` table."""
-    labels = read_source(spark, folder, "labels").filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, read_source(spark, folder, "labels"), label="toxic")
     return toxicity.score(docs, model, into="_toxicity", keep_text=True).filter(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 

@@ -94,21 +94,24 @@ def test_toxicity_generalises(spark, docs, none):
     filler = [f"word{k}" for k in range(200)]
     # Made-up insults stand for what makes a text toxic.
     rows = [(" ".join([*rng.choice(filler, 30), *(["Nasty!"] if k % 4 == 0 else [])]), int(k % 4 == 0)) for k in range(600)]
-    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"))
+    labelled = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id int, text string, label int")
+    model = toxicity.train(labelled.drop("label"), labelled.drop("text"))
     asked = spark.createDataFrame([("new words with nasty things",), ("new words with nice things",), ("",), (None,)], "text string")
     bad, good, empty, null = (r.score for r in toxicity.score(asked, model, keep_text=True).collect())
     assert bad > 0.7 > 0.3 > good and empty == null < 0.7
-    untrained = toxicity.train(none.selectExpr("text", "0 AS label"))
+    untrained = toxicity.train(none, none.selectExpr("doc_id", "0 AS label"))
     assert {r.score for r in toxicity.score(docs, untrained).collect()} == {0.5}
 
 
 def test_toxicity_sample(spark):
-    """Copies count once, long texts and missing labels don't count, and the size is near the bound."""
+    """Copies count once, long texts and missing labels don't count, and the size keeps to its bound."""
     rows = [*((f"text {k}", k % 2) for k in range(3000)), *[("a copy", 0)] * 2000, ("a copy", 1), ("long " * 50, 1), (None, 1), ("unlabelled", None)]
-    frame = spark.createDataFrame(rows, "text string, label int")
-    everything = {r.text: r.label for r in toxicity.labelled_sample(frame, "text", "label", 5000, 100).collect()}
-    assert everything == {f"text {k}": k % 2 for k in range(3000)} | {"a copy": 1}
-    assert 1000 <= toxicity.labelled_sample(frame, "text", "label", 1000, 100).count() <= 1400
+    frame = spark.createDataFrame([(k, *row) for k, row in enumerate([*rows, rows[0]])], "doc_id int, text string, label int")
+    docs, labels = frame.drop("label"), frame.drop("text").union(frame.drop("text").limit(5))
+    sample = lambda size: toxicity.labelled_sample(docs.union(docs), labels, "doc_id", "text", "label", size, 100)
+    everything = sorted((r.text, r.label) for r in sample(5000).collect())
+    assert everything == sorted([*((f"text {k}", k % 2) for k in range(3000)), ("a copy", 1)])
+    assert sample(1000).count() == 1000
 
 
 def test_boilerplate_lines(spark):

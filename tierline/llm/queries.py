@@ -28,8 +28,7 @@ def perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents by a classifier that learns from two folds of three."""
     docs = read_source(spark, folder, "documents").select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), "text")
-    labels = read_source(spark, folder, "labels").filter("toxic IS NOT NULL").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.train(docs.filter(~F.col("held_out")), read_source(spark, folder, "labels"), label="toxic")
     return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.tables import saved
 from tierline.llm.words import hash_spans, mix, text_blocks, word_spans
 
 _PUNCTUATION = np.zeros(256, dtype=bool)
@@ -81,25 +82,25 @@ def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, bits: int, epochs: int
     return ToxicityModel(bits, float(weights(np.array([1 << bits]))[0]), kept, weights(kept))
 
 
-def labelled_sample(labelled: DataFrame, text: str, label: str, max_rows: int, max_chars: int) -> DataFrame:
-    """Distinct short enough texts as ``h``, ``text`` and ``label``, a few more than ``max_rows`` at most.
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_rows: int, max_chars: int) -> DataFrame:
+    """At most ``max_rows`` distinct labelled texts: columns ``h`` (hash), ``text`` and ``label``.
 
-    Texts are chosen by their hashes before any of them is shuffled.
+    Only hashes meet the labels; the texts that they choose are then picked from ``docs``.
     """
-    usable = F.col(label).isin(0, 1) & (F.length(text) <= max_chars)
-    rows = labelled.filter(usable).select(F.xxhash64(text).alias("h"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    distinct = rows.agg(F.approx_count_distinct("h", 0.02)).first()[0]
-    share = 1.2 * max_rows / max(distinct, 1)
-    if share < 1:
-        rows = rows.filter(F.col("h") < int((share - 0.5) * 2**64))
-    return rows.groupBy("h").agg(F.first("text").alias("text"), F.max("label").alias("label"))
+    marks = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("label"))
+    short = docs.filter(F.length(text) <= max_chars).select(F.col(key).alias("_key"), F.xxhash64(text).alias("h"), F.col(text).alias("text"))
+    marked = saved(short.select("_key", "h").join(marks, "_key"), "labelled")
+    share = 1.2 * max_rows / max(marked.agg(F.approx_count_distinct("h", 0.02)).first()[0], 1)
+    near = marked.filter(F.col("h") < int((share - 0.5) * 2**64)) if share < 1 else marked
+    chosen = near.groupBy("h").agg(F.min("_key").alias("_key"), F.max("label").alias("label")).orderBy("h").limit(max_rows)
+    return short.join(F.broadcast(chosen), ["_key", "h"]).groupBy("h").agg(F.first("text").alias("text"), F.first("label").alias("label"))
 
 
 def train(
-    labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 20_000, max_chars: int = 20_000,
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", max_rows: int = 20_000, max_chars: int = 20_000,
     bits: int = 22, epochs: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0,
 ) -> ToxicityModel:
-    """Fit a model to ``labelled`` rows; ``label`` is 0 or 1."""
+    """Fit a model to those ``docs`` that ``labels`` has under their ``key``; ``label`` is 0 or 1."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,9 +120,10 @@ def train(
         model = fit_ftrl(texts, np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(model.indices, 1 << bits)), pa.array(np.append(model.weights, model.intercept))], ["i", "w"])
 
-    sample = labelled_sample(labelled, text, label, max_rows, max_chars).mapInArrow(features, "h bigint, label int, features binary")
-    chosen = sample.orderBy("h").limit(max_rows).select("features", "label")
-    found = sorted(tuple(r) for r in chosen.coalesce(1).mapInArrow(fit, "i bigint, w double").collect())
+    sample = labelled_sample(docs, labels, key, text, label, max_rows, max_chars).mapInArrow(features, "h bigint, label int, features binary")
+    # The bounded sample goes to one task, in an order that makes runs repeatable.
+    ordered = sample.repartition(1).sortWithinPartitions("h").select("features", "label")
+    found = sorted(tuple(r) for r in ordered.mapInArrow(fit, "i bigint, w double").collect())
     indices, weights = zip(*found[:-1], strict=True) if len(found) > 1 else ((), ())
     return ToxicityModel(bits, found[-1][1] if found else 0.0, np.array(indices, np.int64), np.array(weights, float))
 
