@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.components import connected_components
-from tierline.llm.tables import broadcast_if_small, saved
+from tierline.llm.tables import broadcast_if_small, limit_batches, saved
 from tierline.llm.words import hashed_words, mix, text_blocks
 
 WIDTH, SLOTS = 5, 24
@@ -197,6 +197,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     ``_row`` is a hash of id and text.
     """
+    limit_batches(docs.sparkSession)
     row = F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`")).alias("_row")
     kind = docs.schema[id_column].dataType.simpleString()
     source = docs.select(F.col(f"`{id_column}`").alias("_id"), row, F.col(f"`{text}`").alias("_text"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tierline.llm.tables import limit_batches
 from tierline.llm.token_ids import encoder
 from tierline.llm.words import text_blocks
 
@@ -61,6 +62,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     ``docs`` but the text.
     """
     docs = docs.drop("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
+    limit_batches(docs.sparkSession)
     others = [c for c in docs.columns if c != text]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text), PIECE])

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import saved
+from tierline.llm.tables import limit_batches, saved
 from tierline.llm.words import hash_spans, mix, text_blocks, word_spans
 
 _PUNCTUATION = np.zeros(256, dtype=bool)
@@ -120,6 +120,7 @@ def train(
         model = fit_ftrl(texts, np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(model.indices, 1 << bits)), pa.array(np.append(model.weights, model.intercept))], ["i", "w"])
 
+    limit_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, key, text, label, max_rows, max_chars).mapInArrow(features, "h bigint, label int, features binary")
     # The bounded sample goes to one task, in an order that makes runs repeatable.
     ordered = sample.repartition(1).sortWithinPartitions("h").select("features", "label")
@@ -134,6 +135,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str =
     The text itself is left out unless ``keep_text``.
     """
     docs = docs.drop(into)
+    limit_batches(docs.sparkSession)
     place = docs.columns.index(text)
     others = [c for c in docs.columns if keep_text or c != text]
     fields = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if keep_text or f.name != text), f"`{into}` double"]
