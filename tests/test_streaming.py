@@ -64,6 +64,14 @@ def test_checked_stream_keeps_warned_and_drops_non_positive(spark, data_dir, scr
     assert got.count() == feed.filter(F.coalesce(F.col("amount") > 0, F.lit(False))).count()
 
 
+def test_late_changes_stay_and_redeliveries_go(spark, data_dir, scratch):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/order_changes.parquet")
+    # several micro-batches of 100 files, with changes of all ages and some redeliveries in each
+    feed.union(feed.limit(200)).repartition(210).write.parquet(f"{scratch}/order_changes.parquet")
+    got = jobs.stream_order_dedup_watermark(spark, scratch).select(*jobs.ORDER_CHANGE_IDENTITY)
+    assert _sorted(got) == _sorted(feed.select(*jobs.ORDER_CHANGE_IDENTITY).distinct())
+
+
 def test_current_rows_law(spark, data_dir):
     feed = spark.read.parquet(f"{data_dir}/sf0.001/order_changes.parquet")
     hist = layers.order_history(feed)

@@ -601,7 +601,6 @@ def landing_schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------------------------
 
-DEDUP_DELAY = "10 minutes"
 ORDER_CHANGE_IDENTITY = ("order_id", "updated_at", "customer_id", "product_id", "amount", "country_code",
                          "order_status", "referrer_campaign")
 
@@ -669,19 +668,16 @@ def silver_orders_checked_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_dedup_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze order changes with redeliveries dropped within a 10-minute lateness bound."""
+    """Bronze order changes without redeliveries; late changes stay."""
     from tierline.sources.tables import read_source_stream
-    from tierline.streaming.changes import drop_redeliveries
+    from tierline.streaming.changes import append_new_changes
 
     root = new_run_folder(spark, "stream_order_dedup_watermark")
     target = f"{root}/bronze/raw_orders_deduplicated"
-    deduped = drop_redeliveries(read_source_stream(spark, folder, "order_changes"), "updated_at",
-                                DEDUP_DELAY, ORDER_CHANGE_IDENTITY)
-    query = (deduped.writeStream.format("parquet").option("path", target)
-             .option("checkpointLocation", f"{root}/checkpoints/dedup").outputMode("append")
-             .trigger(availableNow=True).start())
+    query = append_new_changes(read_source_stream(spark, folder, "order_changes"), target,
+                               f"{root}/checkpoints/dedup", ORDER_CHANGE_IDENTITY, "updated_at")
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop("batch")
 
 
 # Whole-pipeline and upkeep jobs ----------------------------------------------------------------

@@ -22,9 +22,12 @@ bounds the rewrite unit. Single writer per table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tierline.operators import cdc
 from tierline.operators.quality import Rule, expectation_metrics, keep_valid, raise_on_fail
@@ -169,12 +172,33 @@ def append_checked(
             .trigger(availableNow=True).start())
 
 
-def drop_redeliveries(stream: DataFrame, event_time: str, delay: str, keys: Sequence[str]) -> DataFrame:
-    """Drop repeated changes within an event-time lateness bound.
+def append_new_changes(stream: DataFrame, target: str, checkpoint: str, identity: Sequence[str], event_time: str):
+    """Append each change when it arrives for the first time; drop every redelivery of it.
 
-    State for a key is kept until the watermark (max event time minus ``delay``) passes
-    it, so the bound also bounds the state. A change whose event time is older than the
-    watermark of earlier micro-batches is dropped, even when it arrives for the first time:
-    choose ``delay`` to cover the lateness that the feed may have.
+    Changes are the same when all ``identity`` columns are, where NULL equals NULL. The
+    table itself tells what has arrived, so a late change is kept however late it is, and
+    the result doesn't depend on how the feed is split into batches. ``event_time`` is one of
+    the ``identity`` columns: only stored changes in the batch's range of it are compared.
+    A table belongs to one checkpoint, as its folders are named by batch id.
     """
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
+    spark, identity = stream.sparkSession, list(identity)
+    stored_schema = StructType([*stream.schema, StructField("batch", LongType())])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(identity).persist()
+        try:
+            new = batch
+            if has_partitions(spark, target, "batch"):
+                time = F.unix_micros(event_time)
+                first, last = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in batch.agg(F.min(time), F.max(time)).first())
+                # a retried batch is not compared with what it wrote before
+                stored = spark.read.schema(stored_schema).parquet(target).filter(F.col("batch") != batch_id)
+                stored = stored.filter(F.col(event_time).between(first, last) | F.col(event_time).isNull())
+                same = reduce(and_, [batch[c].eqNullSafe(stored[c]) for c in identity])
+                new = batch.join(stored, same, "left_anti")
+            new.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
