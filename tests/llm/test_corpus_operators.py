@@ -150,6 +150,19 @@ def test_personal_data(spark):
     assert found[5:] == [[]] * 4
 
 
+def test_account_numbers_in_groups(spark):
+    # Made-up sentences around published example numbers.
+    texts = [
+        "DE89 3704 0044 0532 0130 00", "pay BE68 5390 0754 7034 BIC GEBABEBB or GB82 WEST 1234 5698 7654 32.", "BE68 5390 0754 7034 GB82WEST12345698765432",
+        "DE89 3704 0044 0532 0130 01", "DE89  3704 0044 0532 0130 00",
+    ]
+    rows = personal_data.find_spans(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    found = [[r.text[s["start"] : s["end"]] for s in r.spans if s["kind"] == "iban"] for r in rows]
+    assert found == [
+        ["DE89 3704 0044 0532 0130 00"], ["BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"], ["BE68 5390 0754 7034", "GB82WEST12345698765432"], [], [],
+    ]
+
+
 def test_shards_are_even_and_numbered(docs, none, spark):
     many = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot copy', repeat('x', CAST(id % 97 AS INT))) AS text")
     rows = shards.assign_shards(many.union(many.limit(5)), 4).collect()

@@ -48,7 +48,8 @@ def _is_phone(match: Column) -> Column:
 
 def _is_iban(match: Column) -> Column:
     """The account number read as one integer, letters as 10 to 35, leaves 1 when divided by 97."""
-    turned = F.concat(F.substring(match, 5, 40), F.substring(match, 1, 4))
+    bare = F.translate(match, " ", "")
+    turned = F.concat(F.substring(bare, 5, 40), F.substring(bare, 1, 4))
 
     def step(rest: Column, char: Column) -> Column:
         code = F.ascii(char)
@@ -57,6 +58,16 @@ def _is_iban(match: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, char: F.when(char == "", rest).otherwise(step(rest, char))) == 1
 
 
+#: Countries by the length of their account numbers. It tells where a number written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN_GROUPED = "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{n - 4}}}" for n, c in _IBAN_COUNTRIES.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data; ``needs`` is text without which there is no match."""
@@ -76,7 +87,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, 0.6, "ip|address|host|server", r"[0-9]\.[0-9]"),
     Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", _is_card, 0.7, "card|visa|credit|payment", "[0-9]"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.7, "phone|call|tel|fax|mobile", r"\+[0-9]"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", _is_iban, 0.8, "iban|account|bank", "[A-Z]{2}[0-9]{2}"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN_GROUPED}|[A-Z0-9]{{15,34}})(?![A-Za-z0-9])", _is_iban, 0.8, "iban|account|bank", "[A-Z]{2}[0-9]{2}"),
     Kind("local_phone", r"(?<![0-9+(-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", _always, 0.3, "phone|call|tel|fax|mobile", "[0-9]{4}"),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _always, 0.3, "ssn|social security", "[0-9]-[0-9]"),
 )
