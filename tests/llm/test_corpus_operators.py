@@ -163,6 +163,13 @@ def test_account_numbers_in_groups(spark):
     ]
 
 
+def test_context_words_on_both_sides(spark):
+    # Made-up numbers.
+    texts = ["123-45-6789 (SSN)", "555-123-4567 (mobile)", "SSN 123-45-6789", "123-45-6789", "555-123-4567" + " " * 40 + "mobile"]
+    rows = personal_data.find_spans(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    assert [[s["kind"] for s in r.spans] for r in rows] == [["social_security"], ["local_phone"], ["social_security"], [], []]
+
+
 def test_shards_are_even_and_numbered(docs, none, spark):
     many = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot copy', repeat('x', CAST(id % 97 AS INT))) AS text")
     rows = shards.assign_shards(many.union(many.limit(5)), 4).collect()

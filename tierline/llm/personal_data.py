@@ -102,7 +102,9 @@ def _spans(kind: Kind, text: Column, matches: str, gaps: str, reach: int) -> Col
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         before = F.lower(F.substring(text, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach))))
-        near = F.when(before.rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
+        after = F.lower(F.substring(text, end + 1, F.lit(reach)))
+        word = rf"\b(?:{kind.context})"
+        near = F.when(before.rlike(word) | after.rlike(word), 0.3).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), (F.lit(kind.score) + near).alias("score"))
         found = F.when(kind.valid(pair["match"]), F.concat(done["found"], F.array(span))).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
@@ -116,7 +118,7 @@ def _spans(kind: Kind, text: Column, matches: str, gaps: str, reach: int) -> Col
 def find_spans(docs: DataFrame, text: str = "text", min_score: float = 0.5, reach: int = 40, into: str = "spans") -> DataFrame:
     """``docs`` with an array of (kind, start, end, score) in ``into``, ordered by kind as listed in ``KINDS``, then start.
 
-    A word that raises a score may stand up to ``reach`` characters before the span.
+    A word that raises a score may stand up to ``reach`` characters before or after the span.
     """
     docs = docs.drop(into)
     source = F.col(f"`{text}`")
