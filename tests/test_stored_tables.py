@@ -48,6 +48,17 @@ def test_refresh_builds_an_empty_fact(spark, data_dir, scratch):
     assert jobs.refresh_fct_orders(spark, table, changes, feed, catalog, f"{scratch}/s2") == 0
 
 
+@pytest.mark.parametrize("updated_at", [datetime(2000, 1, 1), None])
+def test_violation_before_the_mark_stops_the_refresh(spark, data_dir, scratch, updated_at):
+    changes, feed, catalog = (read_source(spark, f"{data_dir}/sf0.001", n) for n in ("order_changes", "customer_feed", "product_catalog"))
+    table = f"{scratch}/fct_orders"
+    jobs.refresh_fct_orders(spark, table, changes, feed, catalog, f"{scratch}/s1")
+    # One made-up violation: a change without an order id.
+    bad = changes.limit(1).withColumns({"order_id": F.lit(None).cast("string"), "updated_at": F.lit(updated_at).cast("timestamp")})
+    with pytest.raises(Exception, match="FAIL expectation violated"):
+        jobs.refresh_fct_orders(spark, table, changes.union(bad), feed, catalog, f"{scratch}/s2")
+
+
 def test_later_batches_may_add_columns(spark, scratch):
     target, at = f"{scratch}/t", datetime(2025, 1, 1)
     merge_changes(spark, spark.createDataFrame([("a", 1, at), ("b", 1, at)], "k string, v int, t timestamp"), target, ["k"], "t", 1, 4, f"{scratch}/s1")

@@ -365,13 +365,15 @@ def refresh_fct_orders(spark: SparkSession, table: str, changes: DataFrame, feed
     """Incremental fact refresh: build orders past the table's high-water mark, upsert them.
 
     An empty table is built in full. An order whose latest change is past the mark has that
-    change among those past the mark, so older changes aren't read.
+    change among those past the mark, so the fact is built from those alone. The rules are
+    counted over all changes first: a violation stops the refresh whatever its time is.
     Returns the number of rewritten buckets (0 when nothing is newer than the mark).
     """
     from tierline.sources.storage import BUCKET, bucket_of, has_partitions, set_table_properties, table_properties, upsert_bucketed
 
+    layers.require_rules(changes, feed)
     mark = marts.high_water_mark(spark.read.parquet(table), "order_date") if has_partitions(spark, table, BUCKET) else None
-    updates = layers.gold_models(marts.newer_than(changes, mark, "updated_at"), feed, catalog)["fct_orders"]
+    updates = layers.plan_gold_models(marts.newer_than(changes, mark, "updated_at"), feed, catalog)["fct_orders"]
     if mark is None:
         buckets = int(table_properties(spark, table).get("buckets", 64))
         built = updates.withColumn(BUCKET, bucket_of(["order_id"], buckets)).repartition(BUCKET)

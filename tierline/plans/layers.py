@@ -76,6 +76,16 @@ def gold_models(
     so ``order_id`` stays unique. Rules are counted before anything is planned.
     """
     require_rules(order_changes, customer_feed)
+    return plan_gold_models(order_changes, customer_feed, product_catalog, now)
+
+
+def plan_gold_models(
+    order_changes: DataFrame,
+    customer_feed: DataFrame,
+    product_catalog: DataFrame,
+    now: datetime | Column | None = None,
+) -> dict[str, DataFrame]:
+    """``gold_models`` for feeds, or parts of feeds, whose rules ``require_rules`` has counted."""
     dim_c = marts.dim_customers(clean_customers(customer_feed))
     dim_p = marts.dim_products(product_catalog)
     fact = marts.fct_orders(latest_orders(order_changes), dim_c, dim_p, now)
