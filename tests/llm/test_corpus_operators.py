@@ -46,6 +46,14 @@ def test_similar_groups(docs, none):
     assert jaccard_join.similar_groups(none).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    # Made-up texts: three without an id, two that share one, and a copy of the first.
+    rows = [(None, "one text about the weather in spring"), (None, "another that tells of ships and harbours"), (1, "a third with a list of garden tools"),
+            (1, "a fourth on how bread is baked at home"), (2, "one text about the weather in spring"), (None, "a fifth that counts the stars of winter")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(rows[0][1], 2), *((t, k) for k, t in rows[1:4] + rows[5:])], key=lambda x: x[0])
+
+
 def test_a_tile_links_what_brute_force_links():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 2**63, 400).astype(np.uint64)

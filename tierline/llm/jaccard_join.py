@@ -195,7 +195,7 @@ def _chunked(tile: Column, chunks: Column) -> Column:
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its ``id_column``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
-    ``_row`` is a hash of id and text.
+    ``_row`` is a hash of id and text. ``_group`` tells groups apart even where ids are null or repeated.
     """
     limit_batches(docs.sparkSession)
     row = F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`")).alias("_row")
@@ -227,9 +227,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     first = sketches.filter("n_shingles > 0").groupBy("_set").agg(F.min("_id").alias("_first"))
     named = first.join(groups, F.col("_set") == F.col("node"), "left").select("_set", "_first", F.coalesce("component", "_set").alias("_group"))
     names = named.groupBy("_group").agg(F.min("_first").alias("_component"))
-    of_set = named.join(names, "_group").select("_set", "_component")
+    of_set = named.join(names, "_group").select("_set", "_component", "_group")
     return sketches.select("_id", "_row", "_set", "n_shingles").join(of_set, "_set", "left").select(
-        F.col("_id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_component")).otherwise(F.col("_id")).alias("component_id"), "_row"
+        F.col("_id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_component")).otherwise(F.col("_id")).alias("component_id"), "_row", "_group"
     )
 
 
@@ -237,7 +237,7 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     """``docs`` with one row of each group: one with the smallest id. Rows without text all stay."""
     groups = saved(similar_groups(docs, id_column, text), "groups")
     lone = groups.filter("n_shingles = 0").select("_row").distinct()
-    best = groups.filter("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col(f"`{id_column}`").isNull(), F.col(f"`{id_column}`"), "_row"))["_row"].alias("_row"))
+    best = groups.filter("n_shingles > 0").groupBy("_group").agg(F.min(F.struct(F.col(f"`{id_column}`").isNull(), F.col(f"`{id_column}`"), "_row"))["_row"].alias("_row"))
     repeated = groups.groupBy("_row").agg((F.count("*") > 1).alias("_repeated"))
     kept = best.join(repeated, "_row").select("_row", "_repeated").union(lone.select("_row", F.lit(False)))
     row = F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`"))

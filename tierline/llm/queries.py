@@ -104,4 +104,4 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the group of near copies that they belong to."""
     docs = read_source(spark, folder, "documents").select("doc_id", "text")
-    return jaccard_join.similar_groups(docs).drop("_row")
+    return jaccard_join.similar_groups(docs).drop("_row", "_group")
