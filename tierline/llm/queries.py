@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import host_quality, jaccard_join, line_dedup, mixture, ngram_lm, packing, personal_data, shards, toxicity, vector_search
+from tierline.llm import host_quality, jaccard_join, line_dedup, mixture, ngram_lm, packing, personal_data, phrase_index, shards, toxicity, vector_search
 from tierline.session import new_run_folder
 from tierline.sources.tables import read_source
 
@@ -105,3 +105,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the group of near copies that they belong to."""
     docs = read_source(spark, folder, "documents").select("doc_id", "text")
     return jaccard_join.similar_groups(docs).drop("_row", "_group")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with how many of their words stand in passages of ten or more that a benchmark item has too.
+
+    ``n_close_items`` counts the items of which ten words in a row stand within twelve words, in any order.
+    """
+    index = phrase_index.build_index(read_source(spark, folder, "documents").select("doc_id", "text"))
+    found = phrase_index.find_phrases(index, read_source(spark, folder, "benchmark"), width=10, reach=12)
+    items = lambda exact: F.array_distinct(F.transform(F.filter("passages", lambda p: p["exact"] == exact), lambda p: p["item_id"].cast("string")))
+    spans = F.array_sort(F.transform(F.filter("passages", lambda p: p["exact"]), lambda p: F.struct(p["start"].alias("start"), (p["start"] + p["n_words"]).alias("end"))))
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+    add = lambda seen, s: F.struct((seen["n"] + F.greatest(s["end"] - F.greatest(s["start"], seen["end"]), F.lit(0))).alias("n"), F.greatest(s["end"], seen["end"]).alias("end"))
+    measured = found.select("doc_id", "n_words", F.aggregate(spans, nothing, add)["n"].alias("n_hit"), F.array_sort(items(True)).alias("_items"), F.size(items(False)).cast("long").alias("n_close_items"))
+    return measured.select("doc_id", "n_words", "n_hit", F.size("_items").cast("long").alias("n_items"), F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_close_items")

@@ -74,9 +74,12 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and each text's first word (one more entry than texts)."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and each text's first word (one more entry than texts).
+
+    ``separators`` tells for each byte value whether it parts words.
+    """
+    inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
@@ -105,7 +108,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     return mix(hashes)
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and each text's first word."""
-    starts, ends, first = word_spans(data, offsets)
+    starts, ends, first = word_spans(data, offsets, separators)
     return hash_spans(data, starts, ends), first
