@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import host_quality, jaccard_join, line_dedup, mixture, ngram_lm, packing, personal_data, phrase_index, shards, toxicity, vector_search
+from tierline.llm import alignment, collocations, host_quality, jaccard_join, line_dedup, mixture, ngram_lm, packing, personal_data, phrase_index, shards, toxicity, vector_search
 from tierline.session import new_run_folder
 from tierline.sources.tables import read_source
 
@@ -120,3 +121,20 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     add = lambda seen, s: F.struct((seen["n"] + F.greatest(s["end"] - F.greatest(s["start"], seen["end"]), F.lit(0))).alias("n"), F.greatest(s["end"], seen["end"]).alias("end"))
     measured = found.select("doc_id", "n_words", F.aggregate(spans, nothing, add)["n"].alias("n_hit"), F.array_sort(items(True)).alias("_items"), F.size(items(False)).cast("long").alias("n_close_items"))
     return measured.select("doc_id", "n_words", "n_hit", F.size("_items").cast("long").alias("n_items"), F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_close_items")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words, of those that occur a hundred times."""
+    return collocations.collocations(read_source(spark, folder, "documents").select("lang", "text"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document, with a digest of the groups.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; ``$TOKENIZER_DIR`` if not given.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    both = alignment.Tokenizers((files / "byte_bpe_50k.json").read_text(), (files / "piece_bpe_32k.model").read_bytes())
+    digest = lambda groups: hashlib.sha256(groups).hexdigest() if groups else ""
+    found = alignment.align_documents(read_source(spark, folder, "documents").select("doc_id", "text"), both, digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
