@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +117,11 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[at], np.diff(np.append(at, len(keys))) if counts is None else np.add.reduceat(counts, at) if len(at) else counts
 
 
+def partition_of(keys: np.ndarray, partitions: int) -> np.ndarray:
+    """Hash partitions are ranges of keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+
+
 class Summary:
     """A Misra-Gries summary that never loses a key which occurs ``wanted`` times."""
 
@@ -157,8 +163,7 @@ def _gather(lengths: range, tables: dict[int, HashTable], partitions: int) -> Ca
 
         def flush() -> pa.RecordBatch:
             keys, counts = _summed(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
-            own = (keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
-            edges = np.searchsorted(own, np.arange(partitions + 1))
+            edges = np.searchsorted(partition_of(keys, partitions), np.arange(partitions + 1))
             some = np.flatnonzero(np.diff(edges))
             parts = [[a[edges[k] : edges[k + 1]].tobytes() for k in some] for a in (keys, counts.astype(np.uint32))]
             return pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(p, pa.binary()) for p in parts)], ["part", "keys", "counts"])
@@ -187,22 +192,65 @@ def _merge(wanted: int, least: int) -> Callable:
     return run
 
 
-def _count(lengths: range, tables: dict[int, HashTable]) -> Callable:
-    """Exact counts of the phrases in ``tables``, and of all words (a row without a phrase)."""
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """Counts of the same phrase as one row."""
+    own = ["part", "lang", "phrase", "n_words"]
+    return pa.concat_tables(tables).group_by(own, use_threads=False).aggregate([("count", "sum")]).rename_columns([*own, "count"])
+
+
+def _count(lengths: range, tables: dict[int, HashTable], partitions: int) -> Callable:
+    """How often a task's texts have each phrase in ``tables``, as one row for each hash partition.
+
+    An entry without a phrase has the number of a language's words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "phrase", "n_words", "count"]
+        names = ["part", "lang", "phrase", "n_words", "count"]
+        held: list[pa.Table] = []
+
+        def flush() -> pa.RecordBatch:
+            found = _added(held).sort_by("part").combine_chunks()
+            parts, begins = np.unique(found["part"].to_numpy(), return_index=True)
+            entries = pa.StructArray.from_arrays([found[c].combine_chunks() for c in names[1:]], names[1:])
+            return pa.RecordBatch.from_arrays([pa.array(parts), pa.ListArray.from_arrays(np.append(begins, len(entries)).astype(np.int32), entries)], ["part", "entries"])
+
         for words in _blocks(batches):
-            total = np.bincount(words.groups.indices.to_numpy()[words.text], minlength=len(words.groups.dictionary))
-            nulls = pa.nulls(len(total), pa.utf8())
-            yield pa.RecordBatch.from_arrays([words.groups.dictionary, nulls, pa.array(np.zeros(len(total), np.int32)), pa.array(total)], names)
+            langs = words.groups.dictionary
+            total = np.bincount(words.groups.indices.to_numpy()[words.text], minlength=len(langs))
+            none = np.zeros(len(langs), np.int64)
+            held.append(pa.table([none, langs, pa.nulls(len(langs), pa.utf8()), none, total], names))
             for length in lengths:
                 at = np.flatnonzero(words.passed(tables, length))
-                _, first, counts = np.unique(words.phrases(length, at), return_index=True, return_counts=True)
+                keys, first, counts = np.unique(words.phrases(length, at), return_index=True, return_counts=True)
                 at = at[first]
-                langs = words.groups.take(pa.array(words.text[at])).cast(pa.utf8())
-                yield pa.RecordBatch.from_arrays([langs, words.written(length, at), pa.array(np.full(len(at), length, np.int32)), pa.array(counts)], names)
+                own = [partition_of(keys, partitions), words.groups.take(pa.array(words.text[at])).cast(pa.utf8()), words.written(length, at), np.full(len(at), length), counts]
+                held.append(pa.table(own, names))
+            if sum(map(len, held)) >= FLUSH_PHRASES // 4:
+                held = [_added(held)]
+            if sum(map(len, held)) >= FLUSH_PHRASES // 8:
+                yield flush()
+                held = []
+        if held:
+            yield flush()
+
+    return run
 
+
+def _add_up(wanted: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        room = FLUSH_PHRASES
+        for batch in batches:
+            entries = pa.Table.from_struct_array(batch.column("entries").flatten())
+            held.append(entries.add_column(0, "part", [np.zeros(len(entries), np.int64)]))
+            if sum(map(len, held)) >= room:
+                held = [_added(held)]
+                room = max(room, 2 * len(held[0]))
+        found = _added(held)
+        kept = pc.or_(pc.greater_equal(found["count"], wanted), pc.is_null(found["phrase"]))
+        yield from found.filter(kept).drop_columns(["part"]).to_batches()
+
+    run.__annotations__ = {"batches": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
     return run
 
 
@@ -223,9 +271,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
             parts = source.mapInArrow(_gather(lengths, tables, partitions), "part bigint, keys binary, counts binary")
             possible = parts.groupBy("part").applyInArrow(_merge(min_count, least_counters), "key bigint")
             tables = tables | {lengths[0]: write_table(possible, "possible_phrases")}
-    counted = source.mapInArrow(_count(range(1, max_words + 1), tables), "lang string, phrase string, n_words int, count bigint")
-    total = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return saved(total.filter((F.col("count") >= min_count) | F.col("phrase").isNull()), "phrases")
+    entry = "lang: string, phrase: string, n_words: bigint, count: bigint"
+    counted = source.mapInArrow(_count(range(1, max_words + 1), tables, partitions), f"part bigint, entries array<struct<{entry}>>")
+    return saved(counted.groupBy("part").applyInArrow(_add_up(min_count), entry.replace(":", "")), "phrases")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000, group: str = "lang", text: str = "text", least_counters: int = LEAST_COUNTERS) -> DataFrame:
@@ -237,7 +285,7 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     within one longer frequent phrase are left out.
     """
     counts = frequent_phrases(docs, min_count, max_words, group, text, least_counters)
-    phrases = counts.filter("phrase IS NOT NULL")
+    phrases = counts.filter("phrase IS NOT NULL").withColumn("n_words", F.col("n_words").cast("int"))
     words = F.split("phrase", " ")
     part = lambda start, length: F.array_join(F.slice(words, start, length), " ")
     # A phrase within a longer one that is as frequent also lies within one that has a single word more.
