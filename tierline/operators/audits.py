@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.ratios import safe_percent
@@ -64,6 +64,30 @@ def spend_report(usage: DataFrame, product: str, as_of, days: int = 30, k: int =
     ).limit(k)
 
 
+def spend_spikes(usage: DataFrame, product: str, as_of, days: int = 30) -> DataFrame:
+    """Each day's cost per SKU and cluster in the last ``days`` days, beside that of the ``days`` days before it.
+
+    ``spike_ratio`` compares the day with the average of the days before, those without
+    records included; NULL where these cost nothing. Records without a price are left out.
+    """
+    since = _as_date(as_of) - timedelta(days=days)
+    group = ["sku_name", "cluster_id"]
+    # Sums of whole days first, so a window holds no more than one row for each day.
+    daily = (
+        usage.filter((F.col("billing_origin_product") == product) & (F.col("usage_date") >= F.lit(since - timedelta(days=days))))
+        .filter(F.col("pricing.default_list_price").isNotNull())
+        .groupBy("usage_date", "sku_name", F.col("usage_metadata.cluster_id").alias("cluster_id"))
+        .agg(F.sum(_cost(usage)).cast("decimal(38,4)").alias("total_cost_usd"))
+    )
+    before = Window.partitionBy(*group).orderBy(F.unix_date("usage_date")).rangeBetween(-days, -1)
+    prior = F.coalesce(F.sum("total_cost_usd").over(before), F.lit(0)).cast("decimal(38,4)")
+    ratio = F.when(F.col("prior_cost_usd") > 0, F.col("total_cost_usd").cast("double") / (F.col("prior_cost_usd").cast("double") / days))
+    return (
+        daily.withColumn("prior_cost_usd", prior).filter(F.col("usage_date") >= F.lit(since))
+        .select("usage_date", *group, "total_cost_usd", "prior_cost_usd", ratio.alias("spike_ratio"))
+    )
+
+
 def spend_daily_totals(usage: DataFrame) -> DataFrame:
     """Units, list cost and record count per day, billing product and SKU, all history."""
     return usage.groupBy("usage_date", "billing_origin_product", "sku_name").agg(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.functions.text import strip_spaces
 from tierline.functions.times import seconds_between
 from tierline.operators.cdc import END, START, as_of
 
@@ -62,6 +63,26 @@ def status_transitions(history: DataFrame, key: str = "order_id", status: str =
     )
 
 
+def durations_after(
+    history: DataFrame, first: str, later: Sequence[str], key: str = "order_id", status: str = "order_status"
+) -> DataFrame:
+    """Per key, when its status first was ``first``, and when it first was each of ``later`` after that.
+
+    Columns ``<status>_at`` and ``seconds_to_<status>``, named in lower case; NULL where a key
+    never came so far. Statuses match in any case of A to Z and without spaces around them.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    state = F.translate(strip_spaces(status), letters, letters.upper())
+    began = F.min(F.when(F.col("_state") == first, F.col(START))).over(Window.partitionBy(key))
+    dated = history.select(key, START, state.alias("_state")).withColumn("_began", began)
+    name = {s: f"{s.lower()}_at" for s in (first, *later)}
+    found = dated.groupBy(key).agg(
+        F.first("_began").alias(name[first]),
+        *[F.min(F.when((F.col("_state") == s) & (F.col(START) > F.col("_began")), F.col(START))).alias(name[s]) for s in later],
+    )
+    return found.select("*", *[seconds_between(name[s], name[first]).alias(f"seconds_to_{s.lower()}") for s in later])
+
+
 def repeated_versions(history: DataFrame, key: str = "order_id", status: str = "order_status") -> DataFrame:
     """Keys with more than one version, with the open version's status: the rows a model
     that reads every version (instead of the open one) would repeat."""

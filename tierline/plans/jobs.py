@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.masks import is_member, mask_email, mask_phone, register_mask_functions
-from tierline.operators import audits, cdc, history, marts, reports, upkeep
+from tierline.operators import asof, audits, cdc, history, marts, reports, upkeep
 from tierline.operators.quality import (
     ExpectationFailed,
     expectation_metrics,
@@ -166,6 +166,31 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return history.status_transitions(layers.order_history(_src(spark, folder, "order_changes")))
 
 
+def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, how long it took from pending to shipped and to completed."""
+    versions = layers.order_history(_src(spark, folder, "order_changes"))
+    return history.durations_after(versions, "PENDING", ("SHIPPED", "COMPLETED")).select(
+        "order_id", "pending_at", "shipped_at", "completed_at", "seconds_to_shipped", "seconds_to_completed"
+    )
+
+
+def order_versions_with_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every order with its customer's details as they stood at that moment.
+
+    Both histories are stored first: the rules of both are counted before anything is built
+    on them, and the join reads the orders twice.
+    """
+    root = new_run_folder(spark, "order_versions_with_customer")
+    changes, feed = _src(spark, folder, "order_changes"), _src(spark, folder, "customer_feed")
+    layers.require_rules(changes, feed)
+    orders = write_table(layers.order_history(changes), f"{root}/silver/order_history")
+    customers = write_table(layers.customer_history(feed), f"{root}/silver/customer_history")
+    contact = ["first_name", "last_name", "email", "phone"]
+    versions = spark.read.parquet(customers).select("customer_id", *contact, cdc.START, cdc.END, F.col(cdc.START).alias("customer_start_at"))
+    events = spark.read.parquet(orders).select("order_id", cdc.START, "customer_id", "order_status", "amount")
+    return asof.as_of_join(events, versions, "customer_id", cdc.START, cdc.START, cdc.END, [*contact, "customer_start_at"])
+
+
 def orders_latest_scd1(spark: SparkSession, folder: str) -> DataFrame:
     return layers.latest_orders(_src(spark, folder, "order_changes"))
 
@@ -463,6 +488,11 @@ def audit_share_access(spark: SparkSession, folder: str) -> DataFrame:
     return audits.share_access_report(_src(spark, folder, "access_audit"), SHARE_SERVICE)
 
 
+def spend_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of the last 30 on which a cluster cost more or less than in the 30 days before."""
+    return audits.spend_spikes(_src(spark, folder, "billing_usage"), SPEND_PRODUCT, AS_OF)
+
+
 def spend_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.spend_daily_totals(_src(spark, folder, "billing_usage"))
 

@@ -460,7 +460,48 @@ WITH fields AS (
 SELECT field_name, count(*) AS rows, count(DISTINCT _file_path) AS files, min(_ingestion_ts) AS first_ingested_at
 FROM fields GROUP BY field_name"""
 
+ORDER_VERSIONS_WITH_CUSTOMER = f"""
+WITH {ORDER_HISTORY_CTES},
+customer_versions AS (
+  SELECT * EXCLUDE (rn), lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS ended FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY {_CUSTOMER_TIES}) AS rn
+    FROM customer_feed WHERE {_VALID_EMAIL} AND updated_at IS NOT NULL) WHERE rn = 1
+)
+SELECT o.order_id, o.__start_at, o.customer_id, o.order_status, o.amount, c.first_name, c.last_name, c.email, c.phone,
+       c.updated_at AS customer_start_at
+FROM order_history o LEFT JOIN customer_versions c
+  ON o.customer_id = c.customer_id AND c.updated_at <= o.__start_at AND (c.ended IS NULL OR c.ended > o.__start_at)"""
+
+ORDER_LIFECYCLE_DURATIONS = f"""
+WITH {ORDER_HISTORY_CTES},
+states AS (SELECT order_id, __start_at AS began, upper(trim(order_status, ' ')) AS state FROM order_history),
+pending AS (SELECT order_id, min(began) FILTER (WHERE state = 'PENDING') AS pending_at FROM states GROUP BY order_id),
+reached AS (
+  SELECT order_id, any_value(pending_at) AS pending_at, min(began) FILTER (WHERE state = 'SHIPPED' AND began > pending_at) AS shipped_at,
+         min(began) FILTER (WHERE state = 'COMPLETED' AND began > pending_at) AS completed_at
+  FROM states JOIN pending USING (order_id) GROUP BY order_id
+)
+SELECT *, CAST(floor((epoch_us(shipped_at) - epoch_us(pending_at)) / 1000000) AS BIGINT) AS seconds_to_shipped,
+       CAST(floor((epoch_us(completed_at) - epoch_us(pending_at)) / 1000000) AS BIGINT) AS seconds_to_completed
+FROM reached"""
+
+SPEND_SPIKES = """
+WITH daily AS (
+  SELECT usage_date, sku_name, usage_metadata.cluster_id AS cluster_id, sum(usage_quantity * pricing.default_list_price) AS cost
+  FROM billing_usage WHERE billing_origin_product = 'CORE_PLATFORM' AND pricing.default_list_price IS NOT NULL GROUP BY ALL
+), compared AS (
+  SELECT d.usage_date, d.sku_name, d.cluster_id, d.cost AS total_cost_usd,
+         coalesce((SELECT sum(p.cost) FROM daily p WHERE p.sku_name = d.sku_name AND p.cluster_id IS NOT DISTINCT FROM d.cluster_id
+                   AND p.usage_date < d.usage_date AND p.usage_date >= d.usage_date - 30), 0) AS prior_cost_usd
+  FROM daily d WHERE d.usage_date >= DATE '2025-03-02'
+)
+SELECT *, CASE WHEN prior_cost_usd > 0 THEN CAST(total_cost_usd AS DOUBLE) / (CAST(prior_cost_usd AS DOUBLE) / 30) END AS spike_ratio
+FROM compared"""
+
 ORACLE_SQL = {
+    "order_versions_with_customer": ORDER_VERSIONS_WITH_CUSTOMER,
+    "order_lifecycle_durations": ORDER_LIFECYCLE_DURATIONS,
+    "spend_spikes": SPEND_SPIKES,
     "silver_orders_scd2": SILVER_ORDERS_SCD2,
     "stream_orders_scd2": SILVER_ORDERS_SCD2,
     "stream_customers_scd1": SILVER_CUSTOMERS_SCD1,
