@@ -3,8 +3,11 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from tierline.plans import jobs
 from tierline.sources import landing
+from tierline.streaming import incremental
 from tierline.streaming.incremental import read_bronze
 
 LINES = "file_path string, line_number int, landed_at timestamp, line string"
@@ -91,3 +94,65 @@ def test_read_landed_lines_numbers_lines(spark, scratch):
     got = [(r["line_number"], r["line"]) for r in
            landing.read_landed_lines(spark, f"{scratch}/land").orderBy("line_number").collect()]
     assert got == [(1, '{"a": 1}'), (2, ""), (3, '{"a": 2}')]
+
+
+def test_values_and_key_names_stay_as_written(spark, scratch):
+    # Made-up lines with numbers that a double would change, and with names that Parquet or Spark can't tell apart.
+    rows = [
+        ("f1.json", 1, D1, '{"order_id": "O1", "amount": 12.50, "x,y": 12345678.90, "Channel": "A", "channel": "b", "batch": 1e3, "it": {"cost": 3.10, "note": "9.90"}}'),
+        ("f1.json", 2, D1, '{"order_id": "O2"}}'),
+        ("f1.json", 3, D1, '{"order_id": "O3"}{"b": 2}'),
+    ]
+    table, quarantine = f"{scratch}/raw_orders", f"{scratch}/quarantine"
+    jobs.ingest_orders(spark.createDataFrame(rows, LINES), table, quarantine)
+    found = read_bronze(spark, table)
+    assert found.columns == ["order_id", "amount", "x,y", "Channel", "channel", "batch", "it", "_file_path", "_ingestion_ts"]
+    assert [tuple(r)[:7] for r in found.collect()] == [("O1", "12.50", "12345678.90", "A", "b", "1e3", '{"cost":3.10,"note":"9.90"}')]
+    assert read_bronze(spark, table, ["channel", "unknown"]).first().asDict() == {"channel": "b"}
+    assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_repeated_unknown_columns_are_rescued(spark, scratch):
+    rows = [("c1.csv", 1, D1, "customer_id,tier,tier,email,email"), ("c1.csv", 2, D1, "C1,gold,silver,a@x.com,b@x.com")]  # made up
+    jobs.ingest_customers(spark.createDataFrame(rows, LINES), f"{scratch}/raw_customers")
+    row = read_bronze(spark, f"{scratch}/raw_customers").first()
+    assert row.email == "a@x.com" and json.loads(row._rescued_data) == {"tier": "gold", "_c2": "silver", "_c4": "b@x.com"}
+
+
+def test_a_growing_folder_is_loaded_once(spark, scratch, monkeypatch):
+    # Made-up order files; blocks of a few lines, so that one file is read by several tasks.
+    import os
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        folder, table, quarantine = f"{scratch}/land", f"{scratch}/raw", f"{scratch}/quarantine"
+        os.makedirs(f"{folder}/sub")
+
+        def land(name, n):
+            with open(f"{folder}/{name}", "w") as file:
+                file.writelines(f'{{"order_id": "{name}-{k}", "place": {k}}}\n' if k % 7 else "broken\n" for k in range(1, n + 1))
+
+        def run(stop=False):
+            def load(lines):
+                assert {r.line_number == json.loads(r.line)["place"] for r in lines.filter("line <> 'broken'").collect()} == {True}
+                if stop:
+                    monkeypatch.setattr(incremental, "PROGRESS", "\0")  # a name that can't be written
+                try:
+                    jobs.ingest_orders(lines, table, quarantine)
+                finally:
+                    monkeypatch.undo()
+
+            incremental.load_folder(spark, folder, f"{scratch}/checkpoint", load)
+
+        land("a.json", 50)
+        land("sub/b.json", 3)
+        with pytest.raises(Exception):
+            run(stop=True)
+        run()
+        land("c.json", 20)
+        run()
+        run()
+        found = {r.file_path.rsplit("/", 1)[1]: tuple(r)[1:] for r in incremental.loaded_files(spark, table, quarantine).collect()}
+        assert found == {"a.json": (1, 43, 7), "b.json": (1, 3, 0), "c.json": (2, 18, 2)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -543,11 +543,10 @@ RAW_CUSTOMERS_PROPERTIES = {"layer": "bronze", "pii": "true", "comment": "raw cu
 
 
 def ingest_orders(lines: DataFrame, table: str, quarantine: str, clock=None):
-    """One triggered bronze run for JSON-lines order files: quarantine, then load."""
+    """One triggered bronze run for JSON-lines order files, with a quarantine for lines that can't be loaded."""
     from tierline.streaming import incremental
 
-    incremental.write_quarantine(_unloaded(lines, table), quarantine)
-    return incremental.load_new_files(lines, table, incremental.json_parser, RAW_ORDERS_PROPERTIES, clock)
+    return incremental.load_new_files(lines, table, incremental.json_parser, RAW_ORDERS_PROPERTIES, clock, quarantine)
 
 
 def ingest_customers(lines: DataFrame, table: str, clock=None):
@@ -558,16 +557,6 @@ def ingest_customers(lines: DataFrame, table: str, clock=None):
     return incremental.load_new_files(lines, table, parser, RAW_CUSTOMERS_PROPERTIES, clock)
 
 
-def _unloaded(lines: DataFrame, table: str) -> DataFrame:
-    from tierline.streaming.incremental import PROGRESS
-    from tierline.sources.storage import path_exists
-
-    spark = lines.sparkSession
-    if not path_exists(spark, f"{table}/{PROGRESS}"):
-        return lines
-    return lines.join(spark.read.parquet(f"{table}/{PROGRESS}").select("file_path"), "file_path", "left_anti")
-
-
 def bronze_orders_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from tierline.streaming.incremental import read_bronze
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.times import parse_utc_timestamp
 from tierline.plans import jobs, layers, publish
-from tierline.plans.specs import ORDER_COLUMNS
+from tierline.plans.specs import LINEAGE_COLUMNS, ORDER_COLUMNS
 from tierline.sources.storage import set_table_properties, table_properties
 from tierline.streaming.incremental import read_bronze
 
@@ -87,7 +87,7 @@ def run_pipeline(spark: SparkSession, order_lines: DataFrame, customer_lines: Da
     if orders.batch is None and customers.batch is None and not unfinished:
         set_table_properties(spark, state, {"complete": "true"})
         return {"orders_batch": None, "customers_batch": None, "gold": gold_paths, "rebuilt": False}
-    raw_orders = typed_raw_orders(read_bronze(spark, layout.raw_orders))
+    raw_orders = typed_raw_orders(read_bronze(spark, layout.raw_orders, (*ORDER_COLUMNS, *LINEAGE_COLUMNS)))
     raw_customers = read_bronze(spark, layout.raw_customers)
     layers.require_rules(raw_orders, raw_customers)
     publish.publish_silver_orders(spark, raw_orders, layout.clean_orders, layout.event_log, run_id)

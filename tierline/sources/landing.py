@@ -12,7 +12,7 @@ not one JSON object are quarantined with a reason.
 CSV files: line 1 is the file's header. Fields split on commas, double quotes enclose
 fields and a doubled quote is a quote; no trimming; empty fields are NULL. Columns are
 matched to the header by name, never by position. Header columns outside the fixed set,
-fields beyond the header (named ``_c<position>``) and unparseable timestamps are kept in
+fields beyond the header or under a repeated name (named ``_c<position>``) and unparseable timestamps are kept in
 a ``_rescued_data`` JSON object.
 """
 
@@ -20,32 +20,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.json import is_json_object, json_text_map
 from tierline.functions.times import parse_utc_timestamp
+from tierline.session import new_run_folder
 
 BLANK = r"\A\s*\z"
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """Raw lines of a text source with their file, its arrival time and the block that they were read from."""
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame, staging: str) -> DataFrame:
+    """``file_lines`` with ``line_number``, counted from 1 in each file. They are stored in the new folder ``staging``.
+
+    A large file is read in blocks by several tasks. A line's number is its place in its block
+    plus the lines of the blocks before, so no file has to pass through one task.
+    """
+    spark = lines.sparkSession
+    # Ids rise by one from line to line within a block; stored, they stay the same for all readers.
+    lines.withColumn("_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staging)
+    stored = spark.read.parquet(staging)
+    blocks = stored.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    number = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return stored.join(numbered, ["file_path", "_block"]).select("file_path", number.cast("int").alias("line_number"), "landed_at", "line")
+
+
 def read_landed_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """Lines of the raw files under ``path`` with their file, arrival time and number.
 
-    Each file is read whole (``wholetext``) so line numbers are exact; the final empty
-    piece after a trailing newline is not a line.
+    A newline ends a line; there is no line after the last one.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.regexp_replace(F.col("value"), "\n\\z", "").alias("_text"),
-    )
-    return files.select(
-        "file_path", "landed_at", F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("_pos", "line")
-    ).select("file_path", (F.col("_pos") + 1).cast("int").alias("line_number"), "landed_at", "line")
+    return number_lines(file_lines(reader.text(path)), new_run_folder(spark, "landed_lines"))
 
 
 # JSON lines ------------------------------------------------------------------------------
@@ -194,10 +214,12 @@ def csv_rows(
     raw_ts = {c: field(c) for c in timestamp_columns}
     parsed_ts = {c: parse_utc_timestamp(raw_ts[c]) for c in timestamp_columns}
     fixed_lit = F.array(*[F.lit(c) for c in fixed])
+    # A column without a name of its own goes by its position.
+    own = lambda i: F.when(F.array_position(F.col("_names"), F.get(F.col("_names"), i)) == i + 1, F.get(F.col("_names"), i))
     entries = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda i: F.struct(
-            F.coalesce(F.get(F.col("_names"), i), F.concat(F.lit("_c"), i.cast("string"))).alias("k"),
+            F.coalesce(own(i), F.concat(F.lit("_c"), i.cast("string"))).alias("k"),
             F.get(F.col("_values"), i).alias("v"),
         ),
     )

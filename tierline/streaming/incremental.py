@@ -2,7 +2,9 @@
 
 The bronze table is a folder of batch partitions (``batch=<n>``), one per run that found
 new files. Next to it the table keeps a progress log (``_progress``, Parquet: file path
-and batch) and its properties (``_table.json``: layer, PII flag, column order). A run:
+and batch) and its properties (``_table.json``: layer, PII flag, column names in order). A
+column whose name can't be told apart in Parquet (by case, or for its characters) is stored
+under another one and read back under its own. A run:
 
 1. lists the candidate files (distinct ``file_path`` of the landing lines) and removes
    those already in the progress log with an anti join;
@@ -11,6 +13,9 @@ and batch) and its properties (``_table.json``: layer, PII flag, column order).
    them as batch ``n + 1`` (overwriting a half-written batch of a run that crashed);
 4. appends the batch's files to the progress log, which commits the batch.
 
+Lines that can't be loaded go to the quarantine under the batch's number before it is
+committed, so a repeated run replaces them instead of adding them again.
+
 Readers see committed batches only, so a crash between steps 3 and 4 is invisible and
 the next run redoes the batch. Batches may carry different columns: the table is read
 with ``mergeSchema`` and columns absent from older batches read NULL. A file delivered
@@ -19,6 +24,8 @@ again under another name is a new file. Single writer per table.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -26,6 +33,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.session import new_run_folder
 from tierline.sources import landing
 from tierline.sources.storage import path_exists, set_table_properties, table_properties
 
@@ -54,18 +62,37 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
     return sorted(r[0] for r in progress.select(BATCH).distinct().collect())
 
 
-def read_bronze(spark: SparkSession, table: str) -> DataFrame:
-    """The committed rows of a bronze table, columns in the recorded order."""
+def _names(properties: dict, kind: str) -> list[str]:
+    return json.loads(properties.get(kind, "[]"))
+
+
+def stored_names(names: Sequence[str]) -> list[str]:
+    """What a bronze table's columns are called in its files; names only ever get added at the end."""
+    taken = {BATCH, "file_path", "_file_path", "_ingestion_ts"}
+    stored = []
+    for position, name in enumerate(names):
+        plain = re.fullmatch(r"\w+", name, re.ASCII) and name.lower() not in taken
+        stored.append(name if plain else f"_field_{position}")
+        taken.add(stored[-1].lower())
+    return stored
+
+
+def read_bronze(spark: SparkSession, table: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The committed rows of a bronze table, columns in the recorded order.
+
+    With ``only``, just those of its columns, by exact name, that the table has. Names that
+    differ only in case can't be told apart in a DataFrame's later steps.
+    """
     props = table_properties(spark, table)
     batches = committed_batches(spark, table)
-    columns = [c for c in props.get("columns", "").split(",") if c]
     if not batches:
         raise FileNotFoundError(f"bronze table {table} has no committed batch")
     df = spark.read.option("mergeSchema", "true").parquet(table).filter(F.col(BATCH).isin(batches))
-    for c in columns:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    return df.select(*columns)
+    names = _names(props, "data_columns")
+    columns = [*zip(stored_names(names), names, strict=True), ("_file_path", "_file_path"), ("_ingestion_ts", "_ingestion_ts")]
+    # A column that was NULL in every batch so far is in no file.
+    found = lambda stored: F.col(stored) if stored in df.columns else F.lit(None).cast("string")
+    return df.select(*[found(stored).alias(name) for stored, name in columns if only is None or name in only])
 
 
 def load_new_files(
@@ -74,14 +101,16 @@ def load_new_files(
     parse: Callable[[DataFrame, list[str]], tuple[DataFrame, list[str]]],
     properties: dict,
     clock: datetime | None = None,
+    quarantine: str | None = None,
 ) -> LoadResult:
     """Load the files of ``lines`` not loaded before into ``table`` as one new batch.
 
     The file list never reaches the driver: it stays a DataFrame from the anti join to
     the progress commit.
 
-    ``parse(new_lines, known_columns)`` returns the parsed rows (data columns plus
-    ``file_path``) and the data column order after widening.
+    ``parse(new_lines, known_columns)`` returns the parsed rows (data columns, then
+    ``file_path``) and the data columns' names after widening. Lines that aren't JSON objects
+    go to ``quarantine``, if given.
     """
     spark = lines.sparkSession
     clock = clock or datetime.now(timezone.utc)
@@ -90,28 +119,24 @@ def load_new_files(
     if progress is not None:
         candidates = candidates.join(progress.select("file_path"), "file_path", "left_anti")
     props = table_properties(spark, table)
-    known = [c for c in props.get("data_columns", "").split(",") if c]
+    known = _names(props, "data_columns")
     if candidates.isEmpty():
         return LoadResult(None, 0, known)
     batches = committed_batches(spark, table)
     batch = (max(batches) + 1) if batches else 1
     new_lines = lines.join(candidates, "file_path", "left_semi")
+    if quarantine:
+        landing.json_quarantine(new_lines).write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch}")
     rows, data_columns = parse(new_lines, known)
-    out = rows.select(
-        *data_columns,
-        F.col("file_path").alias("_file_path"),
-        F.lit(clock).cast("timestamp").alias("_ingestion_ts"),
-    )
+    out = rows.toDF(*stored_names(data_columns), "_file_path").withColumn("_ingestion_ts", F.lit(clock).cast("timestamp"))
     out.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch}")
-    columns = list(data_columns) + ["_file_path", "_ingestion_ts"]
-    set_table_properties(spark, table, {**properties, "data_columns": ",".join(data_columns),
-                                        "columns": ",".join(columns)})
+    set_table_properties(spark, table, {**properties, "data_columns": json.dumps(data_columns)})
     # the commit: the progress listing was taken when this plan was made, so the anti join
     # still yields exactly this batch's files
     committed = candidates.withColumn(BATCH, F.lit(batch).cast("int"))
     committed.write.mode("append").parquet(f"{table}/{PROGRESS}")
     return LoadResult(batch, spark.read.parquet(f"{table}/{PROGRESS}").filter(F.col(BATCH) == batch).count(),
-                      columns)
+                      data_columns)
 
 
 # Parsers for the two landing formats -------------------------------------------------------
@@ -134,6 +159,30 @@ def csv_parser(text_columns: Sequence[str], timestamp_columns: Sequence[str]):
     return parse
 
 
-def write_quarantine(lines: DataFrame, path: str) -> None:
-    """Append the lines of these files that cannot load as JSON objects."""
-    landing.json_quarantine(lines).write.mode("append").parquet(path)
+def load_folder(spark: SparkSession, folder: str, checkpoint: str, load: Callable[[DataFrame], LoadResult]) -> None:
+    """Pass the lines of the files that are new under ``folder`` to ``load``, and return when all are loaded.
+
+    ``checkpoint`` remembers which files have been seen, so a run only lists the folder and
+    reads new files. If a run breaks off, the next one passes the same files again; a ``load``
+    that ends in ``load_new_files`` then loads what isn't committed yet.
+    """
+    files = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+
+    def batch(lines: DataFrame, number: int) -> None:
+        load(landing.number_lines(lines, f"{new_run_folder(lines.sparkSession, 'landed_lines')}/{number}"))
+
+    query = landing.file_lines(files).writeStream.foreachBatch(batch)
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def loaded_files(spark: SparkSession, table: str, quarantine: str | None = None) -> DataFrame:
+    """What each loaded file has brought: ``file_path, batch, loaded_rows, quarantined_lines`` (blank lines don't count)."""
+    files = spark.read.parquet(f"{table}/{PROGRESS}")
+    rows = read_bronze(spark, table, ["_file_path"]).groupBy(F.col("_file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    found = files.join(rows, "file_path", "left")
+    if quarantine:
+        bad = spark.read.parquet(quarantine).filter("reason <> 'empty'").groupBy("file_path").agg(F.count(F.lit(1)).alias("quarantined_lines"))
+        found = found.join(bad, "file_path", "left")
+    else:
+        found = found.withColumn("quarantined_lines", F.lit(0).cast("long"))
+    return found.select("file_path", BATCH, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded_rows", "quarantined_lines")])
