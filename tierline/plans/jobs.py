@@ -368,11 +368,10 @@ def clustered_write_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     return gold_fct_orders(spark, folder)
 
 
-def gold_fct_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact from changes ingested before the cut, then refresh it incrementally."""
-    from tierline.sources.storage import upsert_bucketed, write_bucketed
+def _refreshed_fact(spark: SparkSession, folder: str, root: str) -> str:
+    """Where the fact is stored that was built from changes ingested before the cut and then refreshed."""
+    from tierline.sources.storage import write_bucketed
 
-    root = new_run_folder(spark, "gold_fct_orders_refresh")
     cut = F.timestamp_micros(F.lit(_micros(REFRESH_CUT)))
     changes = _src(spark, folder, "order_changes")
     feed = _src(spark, folder, "customer_feed")
@@ -382,9 +381,45 @@ def gold_fct_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{root}/gold/fct_orders"
     write_bucketed(before["fct_orders"], table, ["order_id"], buckets=64, properties={"layer": "gold"})
     refresh_fct_orders(spark, table, changes, feed, catalog, f"{root}/staging-1")
+    return table
+
+
+def gold_fct_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact from changes ingested before the cut, then refresh it incrementally."""
+    table = _refreshed_fact(spark, folder, new_run_folder(spark, "gold_fct_orders_refresh"))
     return spark.read.parquet(table).drop("_bucket")
 
 
+def repair_fct_orders(spark: SparkSession, table: str, changes: DataFrame, feed: DataFrame, catalog: DataFrame, staging: str) -> DataFrame:
+    """Mend the orders that refreshes have missed in the stored fact, and return them with what was wrong.
+
+    A refresh takes only changes past the table's mark: later arrivals of older changes are
+    missing, and emails and prices stay as they were. The fact as it should be is built into
+    ``staging``, a new folder, and only buckets with faulty orders are rewritten.
+    """
+    from tierline.operators.differences import differs, find_differences
+    from tierline.sources.storage import BUCKET, upsert_bucketed
+
+    run_clock = "_dw_processed_ts"
+    full = write_table(layers.gold_models(changes, feed, catalog)["fct_orders"], f"{staging}/expected")
+    stored = spark.read.parquet(table).drop(BUCKET)
+    found = find_differences(stored, spark.read.parquet(full), ["order_id"], ignore=[run_clock])
+    faulty = spark.read.parquet(write_table(found, f"{staging}/faulty"))
+    upsert_bucketed(spark, table, faulty.drop("_stored"), f"{staging}/upsert")
+    references = ["customer_email", "baseline_price"]
+    own = [c for c in stored.columns if c not in (run_clock, *references)]
+    issue = F.when(F.col("_stored").isNull(), "missing").when(differs(own), "outdated_order").otherwise("outdated_reference")
+    columns = [c for c in marts.FACT_COLUMNS if c not in ("order_id", run_clock)]
+    return faulty.select("order_id", issue.alias("issue"), F.col("_stored.order_date").alias("stored_order_date"), *columns)
+
+
+def fct_orders_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that an incremental refresh has left missing or outdated, after mending them."""
+    root = new_run_folder(spark, "fct_orders_repair")
+    sources = [_src(spark, folder, name) for name in ("order_changes", "customer_feed", "product_catalog")]
+    return repair_fct_orders(spark, _refreshed_fact(spark, folder, root), *sources, f"{root}/repair")
+
+
 def refresh_fct_orders(spark: SparkSession, table: str, changes: DataFrame, feed: DataFrame,
                        catalog: DataFrame, staging: str) -> int:
     """Incremental fact refresh: build orders past the table's high-water mark, upsert them.
