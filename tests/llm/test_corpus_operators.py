@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tierline.llm import host_quality, jaccard_join, line_dedup, mixture, ngram_lm, packing, personal_data, shards, toxicity, vector_search
 from tierline.llm.words import hashed_words
@@ -178,6 +179,20 @@ def test_context_words_on_both_sides(spark):
     assert [[s["kind"] for s in r.spans] for r in rows] == [["social_security"], ["local_phone"], ["social_security"], [], []]
 
 
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses; only those near the word "mail" get its score, also where that is in another piece of the text.
+    words = [f"é {'mail' if k % 10 == 0 else 'text'} me{k}@x{k}.org;" + " " * 45 for k in range(3000)]
+    text = "".join(words)
+    found = personal_data.find_spans(spark.createDataFrame([(text,)], "text string")).first().spans
+    assert [(s.start, s.end, s.score > 1) for s in found] == [(*m.span(), text[m.start() - 5 : m.start() - 1] == "mail") for m in re.finditer(r"me\d+@x\d+\.org", text)]
+
+
+def test_running_totals(spark):
+    sizes = [[], [3], [1, 2, 3, 4, 5], list(range(1000))]
+    rows = spark.createDataFrame([(x,) for x in sizes], "sizes array<int>").select(personal_data.running_totals(F.col("sizes")).alias("t")).collect()
+    assert [r.t for r in rows] == [np.cumsum(x).tolist() for x in sizes]
+
+
 def test_shards_are_even_and_numbered(docs, none, spark):
     many = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot copy', repeat('x', CAST(id % 97 AS INT))) AS text")
     rows = shards.assign_shards(many.union(many.limit(5)), 4).collect()

@@ -95,30 +95,56 @@ KINDS = (
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
-def _spans(kind: Kind, text: Column, matches: str, gaps: str, reach: int) -> Column:
-    """The kind's valid matches; texts between matches and the matches themselves add up to their places."""
-
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        before = F.lower(F.substring(text, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach))))
-        after = F.lower(F.substring(text, end + 1, F.lit(reach)))
+#: Characters of a piece of text, in which context words are looked for.
+PIECE = 1024
+
+
+def running_totals(sizes: Column) -> Column:
+    """The sums of an array's numbers up to each one.
+
+    Arrays can't grow in place, so adding elements one by one would take quadratic time. The
+    totals are found for some blocks, then within each block. ``sizes`` has to be a plain column.
+    """
+    width = F.ceil(F.sqrt(F.size(sizes))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), width - 1), lambda k: F.slice(sizes, k * width + 1, width))
+    blocks = F.filter(blocks, lambda block: F.size(block) > 0)
+    add = lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size))
+    # Each block comes with the total before it.
+    before = F.struct(F.lit(0).alias("total"), F.array().cast("array<struct<total:int,block:array<int>>>").alias("found"))
+    sums = lambda done, block: F.struct(
+        F.aggregate(block, done["total"], lambda total, size: total + size).alias("total"),
+        F.concat(done["found"], F.array(F.struct(done["total"].alias("total"), block.alias("block")))).alias("found"),
+    )
+    each = F.aggregate(blocks, before, sums, lambda done: done["found"])
+    totals = F.flatten(F.transform(each, lambda part: F.slice(F.aggregate(part["block"], F.array(part["total"]), add), 2, width)))
+    return F.when(F.size(sizes) > 0, totals).otherwise(F.array().cast("array<int>"))
+
+
+def _around(start: Column, end: Column) -> Column:
+    """The lower-cased text between two places that are at most ``PIECE`` characters apart."""
+    piece = F.floor(start / PIECE).cast("int")
+    both = F.concat(F.coalesce(F.get("_pieces", piece), F.lit("")), F.coalesce(F.get("_pieces", piece + 1), F.lit("")))
+    return F.lower(F.substring(both, start - piece * PIECE + 1, end - start))
+
+
+def _spans(kind: Kind, reach: int) -> Column:
+    """The kind's valid matches, with their places and scores."""
+
+    def span(match: Column, end: Column) -> Column:
+        start = end - F.length(match)
         word = rf"\b(?:{kind.context})"
-        near = F.when(before.rlike(word) | after.rlike(word), 0.3).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), (F.lit(kind.score) + near).alias("score"))
-        found = F.when(kind.valid(pair["match"]), F.concat(done["found"], F.array(span))).otherwise(done["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        near = _around(F.greatest(start - reach, F.lit(0)), start).rlike(word) | _around(end, end + reach).rlike(word)
+        score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
+        return F.when(kind.valid(match), F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score")))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    pairs = F.filter(pairs, lambda pair: pair["match"].isNotNull())
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, begin, step, lambda done: done["found"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.filter(F.zip_with(f"_{kind.name}", f"_{kind.name}_ends", span), lambda found: found.isNotNull())
 
 
 def find_spans(docs: DataFrame, text: str = "text", min_score: float = 0.5, reach: int = 40, into: str = "spans") -> DataFrame:
     """``docs`` with an array of (kind, start, end, score) in ``into``, ordered by kind as listed in ``KINDS``, then start.
 
-    A word that raises a score may stand up to ``reach`` characters before or after the span.
+    A word that raises a score may stand up to ``reach`` characters (``PIECE`` at most) before
+    or after the span.
     """
     docs = docs.drop(into)
     source = F.col(f"`{text}`")
@@ -127,7 +153,12 @@ def find_spans(docs: DataFrame, text: str = "text", min_score: float = 0.5, reac
         F.when(source.rlike(k.needs), F.regexp_extract_all(source, F.lit(k.pattern), F.lit(0))).otherwise(F.array().cast("array<string>")).alias(f"_{k.name}")
         for k in KINDS
     ])
-    split = matched.select("*", *[F.when(F.size(f"_{k.name}") > 0, F.split(source, k.pattern)).alias(f"_{k.name}_gaps") for k in KINDS])
-    each = [_spans(k, source, f"_{k.name}", f"_{k.name}_gaps", reach) for k in KINDS]
-    found = F.filter(reduce(F.concat, each), lambda span: span["score"] >= min_score)
-    return split.select(*others, found.alias(into))
+    # Texts between matches and the matches themselves add up to the matches' places.
+    length = lambda gap, match: F.when(match.isNotNull(), F.length(gap) + F.length(match))
+    sizes = lambda k: F.filter(F.zip_with(F.split(source, k.pattern), f"_{k.name}", length), lambda size: size.isNotNull())
+    sized = matched.select("*", *[F.when(F.size(f"_{k.name}") > 0, sizes(k)).otherwise(F.array().cast("array<int>")).alias(f"_{k.name}_sizes") for k in KINDS])
+    some = reduce(lambda a, b: a | b, [F.size(f"_{k.name}") > 0 for k in KINDS])
+    pieces = F.when(some, F.regexp_extract_all(source, F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("_pieces")
+    placed = sized.select("*", pieces, *[running_totals(F.col(f"_{k.name}_sizes")).alias(f"_{k.name}_ends") for k in KINDS])
+    found = F.filter(reduce(F.concat, [_spans(k, reach) for k in KINDS]), lambda span: span["score"] >= min_score)
+    return placed.select(*others, found.alias(into))
