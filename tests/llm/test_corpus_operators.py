@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small made-up rows with nulls, repeats and empty texts."""
 
+import dataclasses
 import math
 import os
 import re
@@ -179,6 +180,36 @@ def test_context_words_on_both_sides(spark):
     assert [[s["kind"] for s in r.spans] for r in rows] == [["social_security"], ["local_phone"], ["social_security"], [], []]
 
 
+def test_scores_equal_a_plain_model(spark, scratch):
+    """Interpolated Kneser-Ney bigrams by the book, in plain Python."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(["a", "b", "c", "d", "E", "fé"], size, p=[0.4, 0.2, 0.2, 0.1, 0.05, 0.05])) for size in rng.integers(0, 30, 60)]
+    grams = Counter(pair for t in texts for pair in zip(["<", *WORDS.findall(t.lower())], [*WORDS.findall(t.lower()), ">"]))
+    before = Counter(w for _, w in grams)  # distinct words before each word
+    cuts = lambda counts: [0, *ngram_lm._discounts(*(list(counts.values()).count(k) for k in (1, 2, 3, 4)))]
+    one, two = cuts(before), cuts(grams)
+    spare = sum(one[min(n, 3)] for n in before.values()) / len(grams)
+
+    def p(u, w):
+        low = (before[w] - one[min(before[w], 3)]) / len(grams) + spare / (len(before) + 1)
+        after = [n for (a, _), n in grams.items() if a == u]
+        return (grams[u, w] - two[min(grams[u, w], 3)] + sum(two[min(n, 3)] for n in after) * low) / sum(after) if after else low
+
+    model = ngram_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"), f"{scratch}/plain")
+    asked = [*texts[:20], "", "new words a", "d d d fé"]
+    found = ngram_lm.score(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), model).collect()
+    for r in found:
+        words = WORDS.findall(asked[r.id].lower())
+        assert r.score == pytest.approx(sum(math.log10(p(u, w)) for u, w in zip(["<", *words], [*words, ">"])))
+
+
+def test_a_missing_model_file_is_an_error(spark, scratch):
+    model = ngram_lm.train(spark.createDataFrame([("a b c",)], "text string"), f"{scratch}/whole")
+    moved = dataclasses.replace(model, folder=f"{scratch}/elsewhere")
+    with pytest.raises(Exception, match="No such file"):
+        ngram_lm.score(spark.createDataFrame([("a b",)], "text string"), moved).collect()
+
+
 def test_many_spans_in_one_text(spark):
     # Made-up addresses; only those near the word "mail" get its score, also where that is in another piece of the text.
     words = [f"é {'mail' if k % 10 == 0 else 'text'} me{k}@x{k}.org;" + " " * 45 for k in range(3000)]

@@ -7,7 +7,7 @@ tasks memory-map the files, so the operating system keeps one copy of the pages
 workers of a machine use, and a lookup is a binary search.
 
 The tables grow with the corpus and never pass through the Spark driver; it sees one row
-of sums per shard. Tasks write the files themselves, so ``folder`` has to be a path that
+of sums for each length. Tasks write the files themselves, so ``folder`` has to be a path that
 every machine has mounted (a shared disk). Files appear under their final name only when
 complete and have the same content on every attempt: a task that runs twice does no harm.
 
@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.hash_tables import local_path
 from tierline.llm.words import hashed_words, mix, text_blocks
 
 #: Hashes that stand for the marks before and after a text.
@@ -39,16 +40,9 @@ START, END = np.uint64(0x5BD1E995A5A5A5A5), np.uint64(0xC2B2AE3D27D4EB4F)
 FLUSH_TOKENS = 6_000_000
 
 PART = "kind string, shard int, data binary"
-SUMS = "kind string, shard int, entries bigint, raw bigint, types bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
 
-
-def local_path(folder: str) -> str:
-    """``folder`` as a path that Python can open."""
-    if folder.startswith("file:"):
-        folder = "/" + folder[5:].lstrip("/")
-    if "://" in folder:
-        raise ValueError(f"the model needs a folder that every machine has mounted, not {folder}")
-    return folder
+#: What ``_pack`` gives for no records.
+NOTHING = bytes(16)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -190,6 +184,12 @@ def _merge(order: int, shards: int, folder: str):
     return run
 
 
+def _add(table: pa.Table) -> pa.Table:
+    """The sums of all shards of one kind, a few numbers each, as one row."""
+    total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["data"])
+    return pa.table({"kind": table["kind"][:1], "shard": pa.array([0], pa.int32()), "data": pa.array([total.tobytes()], pa.binary())})
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model: where its tables lie, and what holds for all of them.
@@ -246,7 +246,7 @@ class KneserNey:
 @lru_cache(maxsize=1024)
 def _mapped(folder: str, name: str, columns: int, dtype) -> tuple[np.ndarray, np.ndarray]:
     path = os.path.join(folder, name)
-    if not os.path.exists(f"{path}.values"):
+    if not os.path.getsize(f"{path}.keys"):  # a missing file is an error: every shard has been written
         return np.empty(0, np.uint64), np.empty((0, columns), dtype)
     return np.memmap(f"{path}.keys", np.uint64, "r"), np.memmap(f"{path}.values", dtype, "r").reshape(-1, columns)
 
@@ -276,11 +276,12 @@ def train(docs: DataFrame, folder: str, order: int = 2, text: str = "text", shar
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / shard_bytes))
     parts = docs.select(text).mapInArrow(_count(order, shards), PART)
-    for _ in range(order):
-        parts = parts.groupBy("kind", "shard").applyInArrow(_merge(order, shards, folder), PART)
-    sums: dict[str, np.ndarray] = {}
-    for row in parts.collect():
-        sums[row.kind] = sums.get(row.kind, 0) + np.frombuffer(bytes(row.data), np.int64)
+    for size in range(order, 0, -1):
+        # Shards without n-grams are written too, so that a file that is missing later is noticed.
+        kinds = [f"gram{size}", *[f"context{size + 1}"] * (size < order)]
+        every = docs.sparkSession.range(shards).select(F.explode(F.array(*map(F.lit, kinds))).alias("kind"), F.col("id").cast("int").alias("shard"), F.lit(NOTHING).alias("data"))
+        parts = parts.union(every).groupBy("kind", "shard").applyInArrow(_merge(order, shards, folder), PART)
+    sums = {row.kind: np.frombuffer(bytes(row.data), np.int64) for row in parts.groupBy("kind").applyInArrow(_add, PART).collect()}
     levels = [sums.get(f"sums_gram{k}", np.zeros(7, np.int64)) for k in range(1, order + 1)]
     words = levels[0]
     few = (int(words[3]), int(words[4]), int(words[0] - words[3] - words[4]))
