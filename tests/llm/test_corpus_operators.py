@@ -224,6 +224,14 @@ def test_running_totals(spark):
     assert [r.t for r in rows] == [np.cumsum(x).tolist() for x in sizes]
 
 
+def test_equal_groups_are_spread_evenly(spark):
+    copies = spark.range(9 * 400).selectExpr("id AS doc_id", "repeat(CAST(id % 9 AS STRING), 50) AS text")
+    sizes = Counter()
+    for r in shards.assign_shards(copies, 8).collect():
+        sizes[r.shard] += r["size"]
+    assert len(sizes) == 8 and max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_shards_are_even_and_numbered(docs, none, spark):
     many = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot copy', repeat('x', CAST(id % 97 AS INT))) AS text")
     rows = shards.assign_shards(many.union(many.limit(5)), 4).collect()

@@ -4,7 +4,7 @@ Texts are ordered by a hash. A sample of them, drawn in proportion to their size
 quantiles that cut the order into many ranges of about equal size. Ranges that turn out
 overfull, such as the range of a text with very many copies, are divided further by row.
 Then ranges are dealt to shards, the largest first and each to the emptiest shard. Equal
-texts so share a shard, unless they are too much for one.
+texts so share a shard, unless they would overfill it.
 
 Null texts count as empty. Every row, repeated ones too, gets a place of its own; an empty
 table gives an empty result. Only the sample and one row for each range reach the Spark
@@ -40,18 +40,24 @@ def _deal(parts: list, shards: int, total: int) -> list[tuple[int, int, int, int
     whole: dict = {}
     for part in parts:
         whole.setdefault(part["_range"], []).append(part)
-    units = []
-    for found in whole.values():
-        fits = sum(p["size"] for p in found) <= total / shards
-        units += [found] if fits else [[p] for p in found]
-    units.sort(key=lambda unit: (-sum(p["size"] for p in unit), unit[0]["_range"], unit[0]["_part"]))
-    heap, slots, dealt = [(0, s) for s in range(shards)], [0] * shards, []
-    for unit in units:
+    order = lambda unit: (-sum(p["size"] for p in unit), unit[0]["_range"], unit[0]["_part"])
+    heap, slots, dealt, divided = [(0, s) for s in range(shards)], [0] * shards, [], []
+
+    def deal(unit: list) -> None:
         size, shard = heapq.heappop(heap)
         for part in sorted(unit, key=lambda p: p["_part"]):
             dealt.append((part["_range"], part["_part"], shard, slots[shard]))
             size, slots[shard] = size + part["size"], slots[shard] + part["rows"]
         heapq.heappush(heap, (size, shard))
+
+    for unit in sorted(whole.values(), key=order):
+        # A range that would overfill even the emptiest shard is dealt part by part, after all others.
+        if len(unit) > 1 and heap[0][0] + sum(p["size"] for p in unit) > total / shards:
+            divided += [[p] for p in unit]
+        else:
+            deal(unit)
+    for unit in sorted(divided, key=order):
+        deal(unit)
     return dealt
 
 
