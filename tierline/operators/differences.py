@@ -37,9 +37,16 @@ def find_differences(stored: DataFrame, expected: DataFrame, keys: Sequence[str]
     old = stored.select(group, *[F.col(c).cast(kinds[c]).alias(c) for c in expected.columns])
     new = expected.select(group, "*")
     changed = _digests(new, compared, "_new").join(_digests(old, compared, "_old"), GROUP, "left").filter(~F.col("_new").eqNullSafe(F.col("_old"))).select(GROUP)
-    before = old.join(changed, GROUP, "left_semi").select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(*expected.columns).alias("_stored"))
-    matched = new.join(changed, GROUP, "left_semi").drop(GROUP).join(before, [F.col(k) == F.col(f"_key_{k}") for k in keys], "left")
-    return matched.filter(F.col("_stored").isNull() | differs(compared)).select(*expected.columns, "_stored")
+    near = lambda df: df.join(changed, GROUP, "left_semi").drop(GROUP)
+    return changed_rows(near(old), near(new), keys, ignore)
+
+
+def changed_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+    """Those ``rows`` that ``stored`` lacks or has otherwise, with the stored row as ``_stored``; see ``find_differences``."""
+    compared = [c for c in rows.columns if c not in ignore]
+    before = stored.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(*rows.columns).alias("_stored"))
+    matched = rows.join(before, [F.col(k) == F.col(f"_key_{k}") for k in keys], "left")
+    return matched.filter(F.col("_stored").isNull() | differs(compared)).select(*rows.columns, "_stored")
 
 
 def differs(columns: Sequence[str]) -> Column:

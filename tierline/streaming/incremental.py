@@ -77,8 +77,8 @@ def stored_names(names: Sequence[str]) -> list[str]:
     return stored
 
 
-def read_bronze(spark: SparkSession, table: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The committed rows of a bronze table, columns in the recorded order.
+def read_bronze(spark: SparkSession, table: str, only: Sequence[str] | None = None, after: int = 0) -> DataFrame:
+    """The committed rows of a bronze table, of the batches ``after`` one, columns in the recorded order.
 
     With ``only``, just those of its columns, by exact name, that the table has. Names that
     differ only in case can't be told apart in a DataFrame's later steps.
@@ -87,7 +87,7 @@ def read_bronze(spark: SparkSession, table: str, only: Sequence[str] | None = No
     batches = committed_batches(spark, table)
     if not batches:
         raise FileNotFoundError(f"bronze table {table} has no committed batch")
-    df = spark.read.option("mergeSchema", "true").parquet(table).filter(F.col(BATCH).isin(batches))
+    df = spark.read.option("mergeSchema", "true").parquet(table).filter(F.col(BATCH).isin([b for b in batches if b > after]))
     names = _names(props, "data_columns")
     columns = [*zip(stored_names(names), names, strict=True), ("_file_path", "_file_path"), ("_ingestion_ts", "_ingestion_ts")]
     # A column that was NULL in every batch so far is in no file.
