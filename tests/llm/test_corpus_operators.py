@@ -56,6 +56,12 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(rows[0][1], 2), *((t, k) for k, t in rows[1:4] + rows[5:])], key=lambda x: x[0])
 
 
+def test_a_null_id_is_no_null_text(spark):
+    rows = [(5, None), (None, "5")]  # made up
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+
+
 def test_a_tile_links_what_brute_force_links():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 2**63, 400).astype(np.uint64)
@@ -114,14 +120,16 @@ def test_toxicity_generalises(spark, docs, none):
 
 
 def test_toxicity_sample(spark):
-    """Copies count once, long texts and missing labels don't count, and the size keeps to its bound."""
+    """Copies count once, missing labels don't count, and the sample keeps to its bounds; the longest texts go first."""
     rows = [*((f"text {k}", k % 2) for k in range(3000)), *[("a copy", 0)] * 2000, ("a copy", 1), ("long " * 50, 1), (None, 1), ("unlabelled", None)]
     frame = spark.createDataFrame([(k, *row) for k, row in enumerate([*rows, rows[0]])], "doc_id int, text string, label int")
     docs, labels = frame.drop("label"), frame.drop("text").union(frame.drop("text").limit(5))
-    sample = lambda size: toxicity.labelled_sample(docs.union(docs), labels, "doc_id", "text", "label", size, 100)
-    everything = sorted((r.text, r.label) for r in sample(5000).collect())
-    assert everything == sorted([*((f"text {k}", k % 2) for k in range(3000)), ("a copy", 1)])
-    assert sample(1000).count() == 1000
+    sample = lambda size, chars: toxicity.labelled_sample(docs.union(docs), labels, "doc_id", "text", "label", size, chars)
+    everything = sorted([*((f"text {k}", k % 2) for k in range(3000)), ("a copy", 1), ("long " * 50, 1)])
+    assert sorted((r.text, r.label) for r in sample(5000, 1_000_000).collect()) == everything
+    without = [x for x in everything if len(x[0]) < 100]
+    assert sorted((r.text, r.label) for r in sample(5000, sum(len(t) for t, _ in without)).collect()) == without
+    assert sample(1000, 1_000_000).count() == 1000
 
 
 def test_boilerplate_lines(spark):

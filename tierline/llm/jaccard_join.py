@@ -192,13 +192,19 @@ def _chunked(tile: Column, chunks: Column) -> Column:
     return F.explode(F.transform(F.sequence(F.lit(0).cast("long"), chunks - 1), lambda k: F.when(chunks == 1, tile).otherwise(F.xxhash64(tile, F.least(own, k), F.greatest(own, k)))))
 
 
+def row_hash(id_column: str, text: str) -> Column:
+    """A hash of a row's id and text. NULLs leave a hash as it is, so it tells where they stand too."""
+    both = [F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`")]
+    return F.xxhash64(*both, *[c.isNull() for c in both])
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its ``id_column``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     ``_row`` is a hash of id and text. ``_group`` tells groups apart even where ids are null or repeated.
     """
     limit_batches(docs.sparkSession)
-    row = F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`")).alias("_row")
+    row = row_hash(id_column, text).alias("_row")
     kind = docs.schema[id_column].dataType.simpleString()
     source = docs.select(F.col(f"`{id_column}`").alias("_id"), row, F.col(f"`{text}`").alias("_text"))
     sketches = saved(source.mapInArrow(_sketch(["_id", "_row"]), f"_id {kind}, _row bigint, {SKETCH}"), "sketches")
@@ -240,7 +246,7 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     best = groups.filter("n_shingles > 0").groupBy("_group").agg(F.min(F.struct(F.col(f"`{id_column}`").isNull(), F.col(f"`{id_column}`"), "_row"))["_row"].alias("_row"))
     repeated = groups.groupBy("_row").agg((F.count("*") > 1).alias("_repeated"))
     kept = best.join(repeated, "_row").select("_row", "_repeated").union(lone.select("_row", F.lit(False)))
-    row = F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text}`"))
+    row = row_hash(id_column, text)
     found = docs.withColumn("_row", row).join(broadcast_if_small(saved(kept, "kept")), "_row")
     # Only rows that occur more than once, id and text alike, have to meet to leave one.
     copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))

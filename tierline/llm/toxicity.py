@@ -7,9 +7,9 @@ term leaves most weights at zero, so a model is a short list of indices and weig
 Spark ships with the scoring function.
 
 Fitting is sequential by nature, so it runs in one task, over the features of a bounded
-sample: at most ``max_rows`` distinct labelled texts, the first by a hash of the text. Texts
-of over ``max_chars`` characters are not in it. Copies count once, as toxic if one of them is
-marked so. Scoring reads every whole text. Rows without a label or text are not learned from;
+sample: at most ``max_rows`` distinct labelled texts, the first by a hash of the text. If they
+have over ``max_chars`` characters in total, the longest are left out. Copies count once, as
+toxic if one of them is marked so. Scoring reads every whole text. Rows without a label or text are not learned from;
 with no rows to learn from, every text scores one half. Null and empty texts score what the
 intercept alone gives.
 """
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import limit_batches, saved
@@ -83,21 +83,23 @@ def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, bits: int, epochs: int
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_rows: int, max_chars: int) -> DataFrame:
-    """At most ``max_rows`` distinct labelled texts: columns ``h`` (hash), ``text`` and ``label``.
+    """At most ``max_rows`` distinct labelled texts of ``max_chars`` characters in total: columns ``h`` (hash), ``text`` and ``label``.
 
     Only hashes meet the labels; the texts that they choose are then picked from ``docs``.
     """
     marks = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("label"))
-    short = docs.filter(F.length(text) <= max_chars).select(F.col(key).alias("_key"), F.xxhash64(text).alias("h"), F.col(text).alias("text"))
-    marked = saved(short.select("_key", "h").join(marks, "_key"), "labelled")
+    source = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("_key"), F.xxhash64(text).alias("h"), F.length(text).cast("long").alias("size"), F.col(text).alias("text"))
+    marked = saved(source.select("_key", "h", "size").join(marks, "_key"), "labelled")
     share = 1.2 * max_rows / max(marked.agg(F.approx_count_distinct("h", 0.02)).first()[0], 1)
     near = marked.filter(F.col("h") < int((share - 0.5) * 2**64)) if share < 1 else marked
-    chosen = near.groupBy("h").agg(F.min("_key").alias("_key"), F.max("label").alias("label")).orderBy("h").limit(max_rows)
-    return short.join(F.broadcast(chosen), ["_key", "h"]).groupBy("h").agg(F.first("text").alias("text"), F.first("label").alias("label"))
+    first = near.groupBy("h").agg(F.min("_key").alias("_key"), F.max("label").alias("label"), F.max("size").alias("size")).orderBy("h").limit(max_rows)
+    # These are no more than max_rows short rows, so one task can add up their sizes.
+    chosen = first.withColumn("total", F.sum("size").over(Window.orderBy("size", "h"))).filter(F.col("total") <= max_chars).select("h", "_key", "label")
+    return source.drop("size").join(F.broadcast(chosen), ["_key", "h"]).groupBy("h").agg(F.first("text").alias("text"), F.first("label").alias("label"))
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", max_rows: int = 20_000, max_chars: int = 20_000,
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", max_rows: int = 20_000, max_chars: int = 60_000_000,
     bits: int = 22, epochs: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0,
 ) -> ToxicityModel:
     """Fit a model to those ``docs`` that ``labels`` has under their ``key``; ``label`` is 0 or 1."""
