@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.ratios import safe_percent
+from tierline.functions.text import statement_shape
 from tierline.functions.times import utc_date, utc_literal
 
 SHARE_ACTIONS = ("getShare", "getTableInShare", "accessShare")
@@ -211,6 +212,17 @@ def slow_query_users(history: DataFrame, as_of, days: int = 7, min_ms: int = 500
     return per_user.withColumn("cache_hit_ratio", safe_percent("cache_bytes", "cloud_bytes"))
 
 
+def statement_shapes(history: DataFrame) -> DataFrame:
+    """Queries, users and time per statement shape, whatever literals the statements carry."""
+    return history.groupBy(statement_shape("statement_text").alias("statement_shape")).agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.countDistinct("user_name").alias("users"),
+        F.sum("total_duration_ms").alias("total_duration_ms"),
+        F.max("total_duration_ms").alias("max_duration_ms"),
+        F.max("start_time").alias("last_start_time"),
+    )
+
+
 # Data sharing -------------------------------------------------------------------------
 
 

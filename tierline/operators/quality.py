@@ -59,6 +59,14 @@ def _with_action(rules: Sequence[Rule], action: str) -> list[Rule]:
     return [r for r in rules if r.action == action]
 
 
+def passes(rules: Sequence[Rule], action: str) -> Column:
+    """TRUE for rows that satisfy every rule with this action, else FALSE."""
+    holds = F.lit(True)
+    for rule in _with_action(rules, action):
+        holds = holds & rule.holds()
+    return holds
+
+
 def expectation_metrics(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``name, action, passed_records, failed_records``.
 

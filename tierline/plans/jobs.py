@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.masks import is_member, mask_email, mask_phone, register_mask_functions
-from tierline.operators import asof, audits, cdc, history, marts, reports, upkeep
+from tierline.operators import asof, audits, cdc, corrections, history, marts, reports, upkeep
 from tierline.operators.quality import (
     ExpectationFailed,
+    apply_expectations,
     expectation_metrics,
     metrics_by,
+    passes,
     run_model_tests,
     violations,
 )
@@ -199,6 +201,22 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return layers.customer_history(_src(spark, folder, "customer_feed"))
 
 
+ORDER_VALUES = ("customer_id", "product_id", "amount", "country_code", "order_status", "referrer_campaign")
+
+
+def restated_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and tax per country as known at the month's close, beside what later arrivals make of them."""
+    changes = layers.typed_order_changes(_src(spark, folder, "order_changes"))
+    return corrections.restated_months(apply_expectations(changes, ORDER_RULES, "clean_orders")[0], ORDER_VALUES)
+
+
+def dropped_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the fact lacks or shows outdated because a rule has removed some of their changes."""
+    changes = layers.typed_order_changes(_src(spark, folder, "order_changes"))
+    apply_expectations(changes, ORDER_RULES, "clean_orders")
+    return corrections.dropped_impact(changes, passes(ORDER_RULES, "DROP"), ORDER_VALUES)
+
+
 def late_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.late_changes(_src(spark, folder, "order_changes"))
 
@@ -519,6 +537,11 @@ def audit_slow_queries(spark: SparkSession, folder: str) -> DataFrame:
     return audits.slow_query_report(_src(spark, folder, "query_log"), AS_OF)
 
 
+def statement_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring statements with the time that all their runs took."""
+    return audits.statement_shapes(_src(spark, folder, "query_log"))
+
+
 def audit_share_access(spark: SparkSession, folder: str) -> DataFrame:
     return audits.share_access_report(_src(spark, folder, "access_audit"), SHARE_SERVICE)
 
@@ -584,11 +607,13 @@ def ingest_orders(lines: DataFrame, table: str, quarantine: str, clock=None):
     return incremental.load_new_files(lines, table, incremental.json_parser, RAW_ORDERS_PROPERTIES, clock, quarantine)
 
 
-def ingest_customers(lines: DataFrame, table: str, clock=None):
-    """One triggered bronze run for customer CSV files matched by header name."""
+def ingest_customers(lines: DataFrame, table: str, clock=None, more_columns: tuple[str, ...] = ()):
+    """One triggered bronze run for customer CSV files matched by header name.
+
+    ``more_columns`` are text columns that the table has besides the usual ones."""
     from tierline.streaming import incremental
 
-    parser = incremental.csv_parser(CUSTOMER_TEXT_COLUMNS, CUSTOMER_TIME_COLUMNS)
+    parser = incremental.csv_parser(CUSTOMER_TEXT_COLUMNS + more_columns, CUSTOMER_TIME_COLUMNS)
     return incremental.load_new_files(lines, table, parser, RAW_CUSTOMERS_PROPERTIES, clock)
 
 
@@ -610,6 +635,24 @@ def bronze_customers_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_bronze(spark, table)
 
 
+PROMOTED_CUSTOMER_FIELDS = ("phone", "loyalty_tier")
+PROMOTION_AT = datetime(2025, 3, 27)
+
+
+def promote_customer_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze customers after two rescued fields have become columns between two loads."""
+    from tierline.sources.landing import landed_before
+    from tierline.streaming.incremental import promote_fields, read_bronze
+
+    root = new_run_folder(spark, "promote_customer_fields")
+    table = f"{root}/bronze/raw_customers"
+    lines = _src(spark, folder, "customer_landing")
+    if ingest_customers(landed_before(lines, PROMOTION_AT), table).files:
+        promote_fields(spark, table, PROMOTED_CUSTOMER_FIELDS, "updated_at", f"{root}/staging")
+    ingest_customers(lines, table, more_columns=PROMOTED_CUSTOMER_FIELDS)
+    return read_bronze(spark, table)
+
+
 def orders_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Three triggered runs: files landed before the stop, then all files, then a rerun."""
     from tierline.streaming.incremental import read_bronze

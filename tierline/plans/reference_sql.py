@@ -498,6 +498,50 @@ WITH daily AS (
 SELECT *, CASE WHEN prior_cost_usd > 0 THEN CAST(total_cost_usd AS DOUBLE) / (CAST(prior_cost_usd AS DOUBLE) / 30) END AS spike_ratio
 FROM compared"""
 
+# The parts of a statement, each as one text: quoted texts, comments, anything else.
+STATEMENT_SHAPES = r"""
+WITH parts AS (
+  SELECT *, regexp_extract_all(statement_text, '(?s)''(?:[^'']|'''')*(?:''|\z)|--[^\n]*|/\*.*?(?:\*/|\z)|[^''/-]+|.') AS part FROM query_log
+),
+bare AS (
+  SELECT *, array_to_string(list_transform(part, lambda p: CASE WHEN p[1] = '''' THEN '?' WHEN p[:2] IN ('--', '/*') THEN ' ' ELSE p END), '') AS s FROM parts
+)
+SELECT trim(regexp_replace(lower(regexp_replace(regexp_replace(s, '[0-9]+(\.[0-9]+)?', '?', 'g'), '\?(\s*,\s*\?)+', '?', 'g')), '\s+', ' ', 'g')) AS statement_shape,
+       count(*) AS queries, count(DISTINCT user_name) AS users, sum(total_duration_ms) AS total_duration_ms,
+       max(total_duration_ms) AS max_duration_ms, max(start_time) AS last_start_time
+FROM bare GROUP BY 1"""
+
+RESTATED_MONTHLY_REVENUE = f"""
+WITH valid AS (
+  SELECT * REPLACE (CAST(amount AS DECIMAL(12,2)) AS amount), date_trunc('month', updated_at) AS month
+  FROM order_changes WHERE {_POSITIVE_AMOUNT} AND updated_at IS NOT NULL
+),
+states AS (
+  SELECT 'restated' AS state, * FROM valid
+  UNION ALL SELECT 'reported', * FROM valid WHERE _ingestion_ts < month + INTERVAL 1 MONTH
+),
+latest AS (
+  SELECT * FROM states
+  QUALIFY row_number() OVER (PARTITION BY state, order_id, month ORDER BY updated_at DESC, {_ORDER_TIES}) = 1
+),
+taxed AS (SELECT *, CAST(amount * 0.08 AS DECIMAL(10,2)) AS tax, state = 'reported' AS old FROM latest)
+SELECT CAST(month AS DATE) AS month, country_code,
+       count(*) FILTER (old) AS reported_orders, count(*) FILTER (NOT old) AS restated_orders,
+       coalesce(sum(amount) FILTER (old), 0) AS reported_gross, coalesce(sum(amount) FILTER (NOT old), 0) AS restated_gross,
+       coalesce(sum(tax) FILTER (old), 0) AS reported_tax, coalesce(sum(tax) FILTER (NOT old), 0) AS restated_tax
+FROM taxed GROUP BY ALL"""
+
+DROPPED_CHANGE_IMPACT = f"""
+WITH {ORDER_HISTORY_CTES},
+dropped AS (
+  SELECT order_id, count(*) OVER (PARTITION BY order_id) AS dropped_changes, updated_at AS last_dropped_at, order_status AS dropped_status
+  FROM order_changes WHERE NOT {_POSITIVE_AMOUNT} AND updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, order_status DESC NULLS LAST) = 1
+)
+SELECT d.*, h.__start_at AS current_start, h.order_status AS current_status, h.amount AS current_amount,
+       CASE WHEN h.order_id IS NULL THEN 'missing' WHEN last_dropped_at > h.__start_at THEN 'outdated' ELSE 'superseded' END AS impact
+FROM dropped d LEFT JOIN (SELECT * FROM order_history WHERE __end_at IS NULL) h USING (order_id)"""
+
 ORACLE_SQL = {
     "order_versions_with_customer": ORDER_VERSIONS_WITH_CUSTOMER,
     "order_lifecycle_durations": ORDER_LIFECYCLE_DURATIONS,
@@ -558,4 +602,7 @@ ORACLE_SQL = {
     "customer_header_variants": CUSTOMER_HEADER_VARIANTS,
     "order_landing_quarantine": ORDER_LANDING_QUARANTINE,
     "rescued_field_report": RESCUED_FIELD_REPORT,
+    "statement_shapes": STATEMENT_SHAPES,
+    "restated_monthly_revenue": RESTATED_MONTHLY_REVENUE,
+    "dropped_change_impact": DROPPED_CHANGE_IMPACT,
 }

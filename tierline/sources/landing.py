@@ -19,12 +19,13 @@ a ``_rescued_data`` JSON object.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.json import is_json_object, json_text_map
-from tierline.functions.times import parse_utc_timestamp
+from tierline.functions.times import parse_utc_timestamp, utc_literal
 from tierline.session import new_run_folder
 
 BLANK = r"\A\s*\z"
@@ -92,6 +93,12 @@ def json_objects(lines: DataFrame) -> DataFrame:
     )
 
 
+def landed_before(lines: DataFrame, at: datetime) -> DataFrame:
+    """The lines of the files that have arrived before ``at``."""
+    files = lines.groupBy("file_path").agg(F.min("landed_at").alias("_arrival")).filter(F.col("_arrival") < utc_literal(at))
+    return lines.join(files.select("file_path"), "file_path", "left_semi")
+
+
 def key_occurrences(objects: DataFrame) -> DataFrame:
     """One row per line and top-level key: ``file_path, landed_at, line_number, pos, key,
     is_null``."""

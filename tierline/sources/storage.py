@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,3 +213,23 @@ def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, staging:
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return len(touched)
+
+
+def rewrite_buckets(spark: SparkSession, path: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame], staging: str) -> int:
+    """Put ``change(rows)`` in place of the rows of some buckets, whose old files are replaced.
+
+    ``touched`` has their numbers in ``_bucket``, in any number of rows; ``change`` keeps the columns. ``staging`` is a fresh
+    folder. Other buckets keep their files. Returns the number of rewritten buckets.
+    """
+    numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+    if not numbers:
+        return 0
+    stored = spark.read.parquet(path)
+    rows = change(stored.filter(F.col(BUCKET).isin(numbers))).select(*stored.columns)
+    rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
+    staged = spark.read.schema(stored.schema).parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    # A dynamic overwrite leaves buckets alone that have no rows any more.
+    for number in set(numbers) - {r[0] for r in staged.select(BUCKET).distinct().collect()}:
+        staged.limit(0).drop(BUCKET).write.mode("overwrite").parquet(f"{path}/{BUCKET}={number}")
+    return len(numbers)

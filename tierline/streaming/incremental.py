@@ -159,6 +159,32 @@ def csv_parser(text_columns: Sequence[str], timestamp_columns: Sequence[str]):
     return parse
 
 
+def promote_fields(spark: SparkSession, table: str, fields: Sequence[str], before: str, staging: str) -> None:
+    """Turn rescued ``fields`` of a CSV bronze table into text columns in front of the column ``before``.
+
+    Stored rows take their values from ``_rescued_data``, which keeps its other entries and is NULL
+    without any. Later files fill the columns if the parser is given them. Only committed batches
+    change, one after the other, and keep their numbers and load times; those done before a stop are
+    left as they are by the next call. ``staging`` is a new folder. It keeps each batch's new rows, as
+    replacing the old ones isn't atomic.
+    """
+    names = _names(table_properties(spark, table), "data_columns")
+    wider = [c for c in names if c not in fields]
+    wider[wider.index(before) : wider.index(before)] = fields
+    if stored_names(wider) != wider:
+        raise ValueError(f"{table}: columns that are stored under other names can't be moved")
+    for batch in committed_batches(spark, table):
+        rows = spark.read.parquet(f"{table}/{BATCH}={batch}")
+        entries = F.from_json("_rescued_data", "map<string,string>")
+        value = lambda name: F.coalesce(*[F.col(c) for c in rows.columns if c == name], F.try_element_at(entries, F.lit(name)))
+        others = F.map_filter(entries, lambda name, _: ~name.isin(list(fields)))
+        rest = F.when(entries.isNull(), F.col("_rescued_data")).when(F.size(others) > 0, F.to_json(others))
+        changed = rows.withColumns({**{name: value(name) for name in fields}, "_rescued_data": rest})
+        changed.select(*wider, "_file_path", "_ingestion_ts").write.parquet(f"{staging}/{BATCH}={batch}")
+        spark.read.parquet(f"{staging}/{BATCH}={batch}").write.mode("overwrite").parquet(f"{table}/{BATCH}={batch}")
+    set_table_properties(spark, table, {"data_columns": json.dumps(wider)})
+
+
 def load_folder(spark: SparkSession, folder: str, checkpoint: str, load: Callable[[DataFrame], LoadResult]) -> None:
     """Pass the lines of the files that are new under ``folder`` to ``load``, and return when all are loaded.
 
