@@ -7,6 +7,8 @@ with the columns that they came with.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score(docs, model, into="_toxicity", keep_text=True).filter(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 
+def _own_columns(docs: DataFrame, added: list[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operator(docs)`` with the columns of ``docs``, also those that are named like one that the operator adds."""
+    own = {c: f"_own_{c}" if c in added else c for c in docs.columns}
+    return operator(docs.withColumnsRenamed(own)).select(*[F.col(f"`{name}`").alias(c) for c, name in own.items()])
+
+
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many pages of their source carry."""
-    cleaned = line_dedup.drop_boilerplate(docs)
-    changed = F.when(F.col("dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", changed).select(*docs.columns)
+    """Documents without the lines that many pages of their source carry. ``n_chars``, where there is one, follows."""
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        found = line_dedup.drop_boilerplate(rows)
+        if "n_chars" not in rows.columns:
+            return found
+        changed = F.when(F.col("dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        return found.withColumn("n_chars", changed)
+
+    return _own_columns(docs, ["dropped_lines"], cleaned)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +52,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the mixture's proportions: all of them once, those of small sources partly again."""
-    mixed = mixture.mix_sources(docs.withColumn("_domain", domain_of("source")), ["_domain", "lang", "source"])
-    return mixed.select(*docs.columns)
+    mixed = lambda rows: mixture.mix_sources(rows.withColumn("_domain", domain_of("source")), ["_domain", "lang", "source"])
+    return _own_columns(docs, ["n_tokens", "epoch"], mixed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -252,11 +252,48 @@ def test_shards_are_even_and_numbered(docs, none, spark):
     assert shards.assign_shards(docs, 3).count() == 12 and shards.assign_shards(none, 3).count() == 0
 
 
-def test_budgets_go_to_siblings_first():
+def _budgets(spark, tokens, *plan):
+    names = [f"level{k}" for k in range(len(next(iter(tokens))))]
+    leaves = spark.createDataFrame([(*leaf, n) for leaf, n in tokens.items()], ", ".join(f"{n} string" for n in names) + ", tokens bigint")
+    return {tuple(r[n] for n in names): r.budget for r in mixture.leaf_budgets(leaves, names, *plan).collect()}
+
+
+def test_budgets_go_to_siblings_first(spark):
     tokens = {("a", "x"): 100, ("a", "y"): 1000, ("b", "z"): 1000}
-    budget = mixture.leaf_budgets(tokens, {("a",): 1, ("b",): 1, ("a", "x"): 1, ("a", "y"): 1}, 1.0, 1000, 1)
+    budget = _budgets(spark, tokens, {("a",): 1, ("b",): 1, ("a", "x"): 1, ("a", "y"): 1}, 1.0, 1000, 1)
     assert budget == pytest.approx({("a", "x"): 100, ("a", "y"): 400, ("b", "z"): 500})
-    assert sum(mixture.leaf_budgets(tokens, {}, 0.5, 10_000, 2).values()) == pytest.approx(4200)
+    assert sum(_budgets(spark, tokens, {}, 0.5, 10_000, 2).values()) == pytest.approx(4200)
+    # What no sibling can use goes to the other branch; nodes without weight come last.
+    assert _budgets(spark, tokens, {("a",): 3, ("b",): 1}, 1.0, 1600, 1) == pytest.approx({("a", "x"): 100, ("a", "y"): 1000, ("b", "z"): 500})
+    assert _budgets(spark, tokens, {("a",): 0}, 1.0, 1050, 1) == pytest.approx({("a", "x"): 50 / 11, ("a", "y"): 500 / 11, ("b", "z"): 1000})
+
+
+def test_budgets_equal_a_search_for_the_rate(spark):
+    """A node's rate is found by halving; nulls are nodes of their own."""
+    rng = np.random.default_rng(3)
+    tokens = {(str(rng.integers(4)), None if k % 7 == 0 else str(k % 5), str(k)): int(rng.integers(1, 10) ** rng.integers(1, 7)) for k in range(60)}
+
+    def expected(budget, path, leaves):
+        if len(path) == 3:
+            return {path: budget}
+        below = defaultdict(dict)
+        for leaf, n in leaves.items():
+            below[leaf[: len(path) + 1]][leaf] = n
+        size = {node: sum(own.values()) for node, own in below.items()}
+        low, high = 0.0, 1e12
+        for _ in range(200):
+            rate = (low + high) / 2
+            low, high = (rate, high) if sum(min(3 * n, rate * n**0.6) for n in size.values()) < budget else (low, rate)
+        return {leaf: b for node, own in below.items() for leaf, b in expected(min(3 * size[node], high * size[node] ** 0.6), node, own).items()}
+
+    for part in (0.01, 0.4, 1.5, 2.9):
+        total = part * sum(tokens.values())
+        assert _budgets(spark, tokens, {}, 0.6, total, 3) == pytest.approx(expected(total, (), tokens), rel=1e-6)
+
+
+def test_mixture_of_many_sources(spark):
+    many = spark.range(250_000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS source", "'one two' AS text", "'x' AS lang")
+    assert mixture.mix_sources(many, ["lang", "source"]).selectExpr("sum(doc_id)", "max(epoch)").first()[:] == (249_999 * 125_000, 0)
 
 
 def test_mixture_reaches_its_targets(spark, docs, none):

@@ -22,10 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import saved
-
-#: The tree is held by the Spark driver and broadcast.
-MAX_LEAVES = 200_000
+from tierline.llm.tables import broadcast_if_small, saved
 
 
 def word_count(text: str) -> Column:
@@ -33,42 +30,59 @@ def word_count(text: str) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
 
-def share(budget: float, children: Mapping, weights: Mapping, capacity: Mapping) -> dict:
-    """``budget`` divided by weight, where no child gets more than its capacity."""
-    given, left = dict.fromkeys(children, 0.0), set(children)
-    while left and budget > 1e-9:
-        total = sum(weights[c] for c in left)
-        full = {c for c in left if total == 0 or budget * weights[c] / total >= capacity[c]}
-        if not full:
-            return given | {c: budget * weights[c] / total for c in left}
-        for child in full:
-            given[child] = min(capacity[child], budget) if total == 0 else capacity[child]
-            budget -= given[child]
-        left -= full
-    return given
-
-
-def leaf_budgets(tokens: Mapping[tuple, int], weights: Mapping[tuple, float], exponent: float, total: float | None, max_epochs: int) -> dict[tuple, float]:
-    """Each leaf's tokens to take. Keys are paths from the top; ``weights`` may name inner nodes too."""
-    size: dict[tuple, float] = {}
-    below: dict[tuple, set] = {}
-    for leaf, n in tokens.items():
-        for depth in range(len(leaf) + 1):
-            size[leaf[:depth]] = size.get(leaf[:depth], 0) + n
-            if depth:
-                below.setdefault(leaf[: depth - 1], set()).add(leaf[:depth])
-    weight = {node: float(weights.get(node, n**exponent)) for node, n in size.items()}
+def _node(levels: Sequence[str]) -> Column:
+    """A number for the path of values in ``levels``; the top has 0."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in levels]) if levels else F.lit(0).cast("long")
+
+
+def share(children: DataFrame) -> DataFrame:
+    """``children`` with ``given``: their parent's ``budget`` divided by ``weight``, where none gets more than its ``capacity``.
+
+    Those that reach their capacity first, per weight, are filled first. With each of them full, the
+    rest has ``rate`` tokens for each unit of weight. The rate rises as long as children
+    get full and falls afterwards, so the highest one is that at which the budget is used up.
+    Children without weight take what is left over.
+    """
+    filled = F.when(F.col("weight") > 0, F.col("capacity") / F.col("weight")).otherwise(float("inf"))
+    siblings, order = Window.partitionBy("_parent"), [filled, F.col("_node")]
+    before = siblings.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = siblings.orderBy(*[c.desc() for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.col("budget") - (F.sum("capacity").over(before) - F.col("capacity"))
+    ranked = children.withColumn("_left", left).withColumn("_weights", F.sum("weight").over(after))
+    rate = F.max(F.when(F.col("_weights") > 0, F.col("_left") / F.col("_weights"))).over(siblings)
+    wanted = F.when(F.col("weight") > 0, F.col("weight") * rate).otherwise(F.col("_left"))
+    return ranked.withColumn("given", F.greatest(F.lit(0.0), F.least("capacity", wanted))).drop("_left", "_weights")
+
+
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float], exponent: float, total: float | None, max_epochs: int) -> DataFrame:
+    """``leaves`` with ``budget``, the tokens to take of each. They have their paths in ``levels``, as text, and ``tokens``.
+
+    ``weights`` may name inner nodes too. Budgets go down the tree one level at a time, as tables, so
+    a tree can have any number of leaves. A node's children meet in one task, as a few numbers each.
+    """
+    spark, tree = leaves.sparkSession, []
+    for depth in range(1, len(levels) + 1):
+        path = list(levels[:depth])
+        nodes = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens"))
+        weight = F.pow("tokens", F.lit(float(exponent)))
+        own = [(list(node), float(w)) for node, w in weights.items() if len(node) == depth]
+        if own:
+            nodes = nodes.join(spark.createDataFrame(own, "_path array<string>, _weight double"), F.array(*path) == F.col("_path"), "left")
+            weight = F.coalesce("_weight", weight)
+        nodes = nodes.select(_node(path[:-1]).alias("_parent"), _node(path).alias("_node"), "tokens", weight.alias("weight"), (F.col("tokens") * max_epochs).alias("capacity"))
+        tree.append(saved(nodes, "mixture_nodes"))
     if total is None:
-        part = {(): 1.0}
-        for node in sorted(below, key=len):
-            whole = sum(weight[c] for c in below[node]) or 1.0
-            part |= {c: part[node] * weight[c] / whole for c in below[node]}
-        total = max((n / part[leaf] for leaf, n in tokens.items() if part[leaf] > 0), default=0.0)
-    capacity = {node: n * max_epochs for node, n in size.items()}
-    budget = {(): min(total, capacity.get((), 0.0))}
-    for node in sorted(below, key=lambda n: (len(n), str(n))):
-        budget |= share(budget[node], sorted(below[node], key=str), weight, capacity)
-    return {leaf: budget.get(leaf, 0.0) for leaf in tokens}
+        part = spark.range(1).select(_node([]).alias("_parent"), F.lit(1.0).alias("_part"))
+        for nodes in tree:
+            whole = F.sum("weight").over(Window.partitionBy("_parent"))
+            parts = nodes.withColumn("_whole", whole).filter("weight > 0").join(part.select("_parent", "_part"), "_parent")
+            part = parts.select(F.col("_node").alias("_parent"), (F.col("_part") * F.col("weight") / F.col("_whole")).alias("_part"), "tokens")
+        total = part.agg(F.max(F.col("tokens") / F.col("_part"))).first()[0] or 0.0
+    most = tree[0].agg(F.sum("capacity")).first()[0] or 0.0
+    budget = spark.range(1).select(_node([]).alias("_parent"), F.lit(float(min(total, most))).alias("budget"))
+    for nodes in tree:
+        budget = share(nodes.join(budget, "_parent")).select(F.col("_node").alias("_parent"), F.col("given").alias("budget"))
+    return leaves.withColumn("_parent", _node(levels)).join(budget, "_parent").drop("_parent")
 
 
 def mix_sources(
@@ -76,27 +90,22 @@ def mix_sources(
     total_tokens: float | None = None, max_epochs: int = 4, seed: int = 0, text: str = "text",
 ) -> DataFrame:
     """The chosen rows of ``docs``, once for each epoch that takes them, with ``n_tokens`` and ``epoch`` (from 0)."""
-    spark, docs = docs.sparkSession, docs.drop("n_tokens", "epoch")
+    docs = docs.drop("n_tokens", "epoch")
     levels, columns = list(levels), [F.col(f"`{c}`") for c in docs.columns]
     leaf = F.xxhash64(*[F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in levels]).alias("_leaf")
     row = F.xxhash64(*[c.cast("string") for c in columns]).alias("_row")
     marked = docs.select(*columns, leaf, row, word_count(text).alias("n_tokens"))
     rows = saved(marked.select(*[F.col(f"`{c}`").cast("string").alias(f"_level{k}") for k, c in enumerate(levels)], "_leaf", "_row", "n_tokens"), "mixture_rows")
     names = [f"_level{k}" for k in range(len(levels))]
-    leaves = rows.groupBy("_leaf", *names).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")).limit(MAX_LEAVES + 1).collect()
-    if len(leaves) > MAX_LEAVES:
-        raise ValueError(f"more than {MAX_LEAVES} combinations of {levels}")
-    tokens = {tuple(x[n] for n in names): x["tokens"] for x in leaves}
-    budget = leaf_budgets(tokens, weights or {}, exponent, total_tokens, max_epochs)
-    plan = []
-    for x in leaves:
-        wanted, there = budget[tuple(x[n] for n in names)], x["tokens"]
-        # A budget within a token of whole epochs means whole epochs.
-        epochs = int((wanted + 1) // there) if there else 1
-        plan.append((x["_leaf"], epochs, max(0.0, wanted - epochs * there) if there else 0.0))
-    plan = F.broadcast(spark.createDataFrame(plan, "_leaf bigint, _epochs int, _rest double"))
+    leaves = saved(rows.groupBy("_leaf", *names).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")), "mixture_leaves")
+    wanted, there = F.col("budget"), F.col("tokens")
+    # A budget within a token of whole epochs means whole epochs.
+    epochs = F.when(there > 0, F.floor((wanted + 1) / there)).otherwise(1).cast("int")
+    rest = F.when(there > 0, F.greatest(F.lit(0.0), wanted - epochs * there)).otherwise(0.0)
+    budgets = leaf_budgets(leaves, names, weights or {}, exponent, total_tokens, max_epochs)
+    plan = broadcast_if_small(saved(budgets.select("_leaf", epochs.alias("_epochs"), rest.alias("_rest")), "mixture_plan"))
     place = F.xxhash64("_row", "_epochs", F.lit(seed))
-    bits = max(10, (max((x["rows"] for x in leaves), default=1) // 500).bit_length())
+    bits = max(10, ((leaves.agg(F.max("rows")).first()[0] or 1) // 500).bit_length())
     ordered = rows.join(plan, "_leaf").filter(F.col("_rest") >= 1).select("_leaf", "_rest", "n_tokens", place.alias("_place"), F.shiftright(place, 64 - bits).alias("_slice"))
     slices = ordered.groupBy("_leaf", "_slice", "_rest").agg(F.sum("n_tokens").alias("_tokens"))
     before = F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy("_slice")) - F.col("_tokens")
@@ -104,7 +113,7 @@ def mix_sources(
     near = ordered.join(cut.select("_leaf", "_slice", "_before"), ["_leaf", "_slice"])
     reached = F.col("_before") + F.sum("n_tokens").over(Window.partitionBy("_leaf", "_slice").orderBy("_place")) >= F.col("_rest")
     last = near.withColumn("_reached", reached).filter("_reached").groupBy("_leaf").agg(F.min("_place").alias("_last"))
-    last = F.broadcast(spark.createDataFrame([tuple(x) for x in last.collect()], "_leaf bigint, _last bigint"))
+    last = broadcast_if_small(saved(last, "mixture_ends"))
     taken = F.col("_epochs") + F.when(place <= F.col("_last"), 1).otherwise(0)
     return (
         marked.join(plan, "_leaf").join(last, "_leaf", "left").withColumn("_taken", taken).filter("_taken > 0")
