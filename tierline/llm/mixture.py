@@ -72,16 +72,17 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
         nodes = nodes.select(_node(path[:-1]).alias("_parent"), _node(path).alias("_node"), "tokens", weight.alias("weight"), (F.col("tokens") * max_epochs).alias("capacity"))
         tree.append(saved(nodes, "mixture_nodes"))
     if total is None:
-        part = spark.range(1).select(_node([]).alias("_parent"), F.lit(1.0).alias("_part"))
+        part = None
         for nodes in tree:
-            whole = F.sum("weight").over(Window.partitionBy("_parent"))
-            parts = nodes.withColumn("_whole", whole).filter("weight > 0").join(part.select("_parent", "_part"), "_parent")
-            part = parts.select(F.col("_node").alias("_parent"), (F.col("_part") * F.col("weight") / F.col("_whole")).alias("_part"), "tokens")
-        total = part.agg(F.max(F.col("tokens") / F.col("_part"))).first()[0] or 0.0
+            parts = nodes.withColumn("_whole", F.sum("weight").over(Window.partitionBy("_parent"))).filter("weight > 0")
+            parts = parts.withColumn("_above", F.lit(1.0)) if part is None else parts.join(part.select("_parent", "_above"), "_parent")
+            part = parts.select(F.col("_node").alias("_parent"), (F.col("_above") * F.col("weight") / F.col("_whole")).alias("_above"), "tokens")
+        total = part.agg(F.max(F.col("tokens") / F.col("_above"))).first()[0] or 0.0
     most = tree[0].agg(F.sum("capacity")).first()[0] or 0.0
-    budget = spark.range(1).select(_node([]).alias("_parent"), F.lit(float(min(total, most))).alias("budget"))
+    budget = None
     for nodes in tree:
-        budget = share(nodes.join(budget, "_parent")).select(F.col("_node").alias("_parent"), F.col("given").alias("budget"))
+        funded = nodes.withColumn("budget", F.lit(float(min(total, most)))) if budget is None else nodes.join(budget, "_parent")
+        budget = share(funded).select(F.col("_node").alias("_parent"), F.col("given").alias("budget"))
     return leaves.withColumn("_parent", _node(levels)).join(budget, "_parent").drop("_parent")
 
 
