@@ -17,7 +17,7 @@ from tierline.operators.quality import violations
 from tierline.plans import layers
 from tierline.plans.specs import CUSTOMER_RULES
 from tierline.session import new_run_folder
-from tierline.sources.storage import rewrite_buckets, write_bucketed, write_table
+from tierline.sources.storage import bucket_of, rewrite_buckets, write_bucketed, write_table
 from tierline.sources.tables import read_source
 
 KEY = "customer_id"
@@ -80,12 +80,18 @@ def store_customer_tables(order_changes: DataFrame, customer_feed: DataFrame, pr
     layers.require_rules(order_changes, customer_feed)
     spark = order_changes.sparkSession
     broken = violations(customer_feed, CUSTOMER_RULES, [KEY, "email", "updated_at", "_file_path"])
-    for rows, path in ((customer_feed, tables.feed), (broken, tables.quarantine), (layers.clean_customers(customer_feed), tables.clean)):
-        write_bucketed(rows, path, [KEY], buckets, {"pii": "true"})
+
+    def store(rows: DataFrame, path: str, key: str = KEY) -> None:
+        # A bucket's rows meet first, so that each bucket is one file and not one for every task.
+        write_bucketed(rows.repartition(buckets, bucket_of([key], buckets)), path, [key], buckets, {"pii": "true"})
+
+    store(customer_feed, tables.feed)
+    store(broken, tables.quarantine)
+    store(layers.clean_customers(customer_feed), tables.clean)
     clean = spark.read.parquet(tables.clean)
-    write_bucketed(marts.dim_customers(clean), tables.dimension, [KEY], buckets, {"pii": "true"})
+    store(marts.dim_customers(clean), tables.dimension)
     fact = marts.fct_orders(layers.latest_orders(order_changes), marts.dim_customers(clean), marts.dim_products(product_catalog))
-    write_bucketed(fact, tables.fact, ["order_id"], buckets, {"pii": "true"})
+    store(fact, tables.fact, "order_id")
     return tables
 
 
