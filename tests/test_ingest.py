@@ -1,11 +1,13 @@
 """Bronze ingestion from landed lines: drift, rescue, quarantine and restart."""
 
 import json
+import os
 from datetime import datetime
 
 import pytest
 
 from tierline.plans import jobs
+from tierline.session import LISTING_TASKS
 from tierline.sources import landing
 from tierline.streaming import incremental
 from tierline.streaming.incremental import read_bronze
@@ -156,3 +158,19 @@ def test_a_growing_folder_is_loaded_once(spark, scratch, monkeypatch):
         assert found == {"a.json": (1, 43, 7), "b.json": (1, 3, 0), "c.json": (2, 18, 2)}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    for n in range(LISTING_TASKS + 50):
+        os.makedirs(f"{scratch}/land/{n}")
+        with open(f"{scratch}/land/{n}/a.json", "w") as f:
+            f.write('{"order_id": "1"}\n')
+    loaded = []
+    spark.sparkContext.setJobGroup(scratch, "list the folders")
+    try:
+        incremental.load_folder(spark, f"{scratch}/land", f"{scratch}/checkpoint", lambda lines: loaded.append(lines.count()))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup(scratch) for stage in status.getJobInfo(job).stageIds]
+    assert loaded == [LISTING_TASKS + 50] and 1 < max(tasks) <= LISTING_TASKS

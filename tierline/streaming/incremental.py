@@ -33,7 +33,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.session import new_run_folder
+from tierline.session import new_run_folder, shared_listing
 from tierline.sources import landing
 from tierline.sources.storage import path_exists, set_table_properties, table_properties
 
@@ -192,13 +192,14 @@ def load_folder(spark: SparkSession, folder: str, checkpoint: str, load: Callabl
     reads new files. If a run breaks off, the next one passes the same files again; a ``load``
     that ends in ``load_new_files`` then loads what isn't committed yet.
     """
-    files = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
 
     def batch(lines: DataFrame, number: int) -> None:
         load(landing.number_lines(lines, f"{new_run_folder(lines.sparkSession, 'landed_lines')}/{number}"))
 
-    query = landing.file_lines(files).writeStream.foreachBatch(batch)
-    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    with shared_listing(spark):
+        files = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+        query = landing.file_lines(files).writeStream.foreachBatch(batch)
+        query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def loaded_files(spark: SparkSession, table: str, quarantine: str | None = None) -> DataFrame:
