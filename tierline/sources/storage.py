@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.session import shared_listing
+
 PROPERTIES_FILE = "_table.json"
 
 
@@ -82,6 +84,12 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a folder, as the file system sums them up."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the calling job created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
@@ -156,16 +164,18 @@ def compact(
     target: str,
     keys: Sequence[str],
     target_bytes: int = 128 * 1024 * 1024,
+    without: Sequence[str] = (),
 ) -> str:
     """Rewrite the table at ``source`` into ``target`` as fewer, clustered files.
 
-    The file count comes from the bytes on storage (a listing, no data read), so each new
+    The file count comes from the bytes on storage (their sum, no data read), so each new
     file lands near ``target_bytes``. The old files stay untouched until the new table is
-    complete; the caller then switches readers to ``target``.
+    complete; the caller then switches readers to ``target``. ``without`` names columns that
+    only told the old files' folders apart.
     """
-    total = sum(size for _, size in list_files(spark, source))
-    n = files_for_bytes(total, target_bytes)
-    df = spark.read.parquet(source)
+    n = files_for_bytes(stored_bytes(spark, source), target_bytes)
+    with shared_listing(spark):
+        df = spark.read.parquet(source).drop(*without)
     props = table_properties(spark, source)
     write_table(df, target, "overwrite", cluster_by=keys, properties=props, partitions=n)
     return target
