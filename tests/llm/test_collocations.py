@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tierline.llm import collocations
@@ -67,3 +68,36 @@ def test_a_summary_keeps_all_frequent_keys():
         summary.add(*np.unique(part, return_counts=True))
     distinct, counts = np.unique(keys, return_counts=True)
     assert set(distinct[counts >= 100]) <= set(summary.frequent()) and summary.lowered < 100 and len(summary.keys) < len(distinct)
+
+
+class _AllPhrases:
+    """A table of possible phrases that lacks none."""
+
+    def find(self, keys):
+        return np.ones(len(keys), bool), np.zeros((len(keys), 0), np.int64)
+
+
+def _passed_on(texts):
+    """What a task that reads each of the texts by itself passes on: (language, phrase, count)."""
+    batches = [pa.RecordBatch.from_arrays([pa.array([lang], pa.utf8()), pa.array([text], pa.utf8())], ["lang", "text"]) for lang, text in texts]
+    run = collocations._count(range(1, 6), dict.fromkeys((1, 2, 3), _AllPhrases()), 2)
+    return [(e["lang"], e["phrase"], e["count"]) for b in run(iter(batches)) for part in b.column("entries").to_pylist() for e in part]
+
+
+def test_phrases_that_come_again_are_passed_on_once(monkeypatch):
+    monkeypatch.setattr(collocations, "FLUSH_PHRASES", 400)
+    found = _passed_on([("en", "one two three")] * 100)
+    phrases = ["one", "two", "three", "one two", "two three", "one two three"]
+    assert Counter(found) == Counter([("en", None, 300), *[("en", p, 100) for p in phrases]])
+
+
+def test_many_different_phrases_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(collocations, "FLUSH_PHRASES", 400)
+    # Made-up texts with words of their own, one that comes again, an empty and a null one.
+    texts = [*[("en", f"w{k} often") for k in range(60)], ("en", ""), ("en", None), (None, "often")]
+    found, counts = _passed_on(texts), Counter()
+    for lang, phrase, count in found:
+        counts[lang, phrase] += count
+    own = {("en", p): 1 for k in range(60) for p in (f"w{k}", f"w{k} often")}
+    assert counts == own | {("en", "often"): 60, ("en", None): 120, ("und", "often"): 1, ("und", None): 1}
+    assert len(found) > len(counts)

@@ -208,8 +208,8 @@ def _count(lengths: range, tables: dict[int, HashTable], partitions: int) -> Cal
         names = ["part", "lang", "phrase", "n_words", "count"]
         held: list[pa.Table] = []
 
-        def flush() -> pa.RecordBatch:
-            found = _added(held).sort_by("part").combine_chunks()
+        def flush(found: pa.Table) -> pa.RecordBatch:
+            found = found.sort_by("part").combine_chunks()
             parts, begins = np.unique(found["part"].to_numpy(), return_index=True)
             entries = pa.StructArray.from_arrays([found[c].combine_chunks() for c in names[1:]], names[1:])
             return pa.RecordBatch.from_arrays([pa.array(parts), pa.ListArray.from_arrays(np.append(begins, len(entries)).astype(np.int32), entries)], ["part", "entries"])
@@ -225,13 +225,13 @@ def _count(lengths: range, tables: dict[int, HashTable], partitions: int) -> Cal
                 at = at[first]
                 own = [partition_of(keys, partitions), words.groups.take(pa.array(words.text[at])).cast(pa.utf8()), words.written(length, at), np.full(len(at), length), counts]
                 held.append(pa.table(own, names))
-            if sum(map(len, held)) >= FLUSH_PHRASES // 4:
-                held = [_added(held)]
             if sum(map(len, held)) >= FLUSH_PHRASES // 8:
-                yield flush()
-                held = []
+                held = [_added(held)]
+                # The same phrases come again in later texts, so they stay here while there is room.
+                if len(held[0]) >= FLUSH_PHRASES // 16:
+                    yield flush(held.pop())
         if held:
-            yield flush()
+            yield flush(_added(held))
 
     return run
 
