@@ -1,10 +1,13 @@
 """Differences between tables, and the repair of a fact that refreshes have left behind."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators.differences import find_differences
 from tierline.plans import jobs
+from tierline.sources.storage import path_exists, upsert_bucketed, write_bucketed
 from tierline.sources.tables import read_source
 
 
@@ -39,6 +42,7 @@ def test_repair_makes_the_stored_fact_whole(spark, data_dir, scratch):
     assert {r.order_id: r.issue for r in found.collect()} == expected and {"outdated_order", "outdated_reference"} <= set(expected.values())
     assert {r.order_id: r.stored_order_date for r in found.collect()} == {k: before.get(k, {}).get("order_date") for k in expected}
     assert rows(spark.read.parquet(table)) == full
+    assert path_exists(spark, f"{scratch}/first/faulty") and not path_exists(spark, f"{scratch}/first/upsert/updates")
     assert jobs.repair_fct_orders(spark, table, *sources, f"{scratch}/second").count() == 0
 
 
@@ -56,3 +60,16 @@ def test_repair_leaves_sound_buckets_alone(spark, data_dir, scratch):
     repaired = jobs.repair_fct_orders(spark, table, *sources, f"{scratch}/repair")
     assert [(r.order_id, r.issue) for r in repaired.collect()] == [(lost.order_id, "missing")]
     assert {f.rsplit("/", 2)[1] for f, _ in before ^ files()} == {f"_bucket={lost._bucket}"}
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_upsert_of_stored_and_computed_updates(spark, scratch, stored):
+    # Made-up rows: a null key never matches, and an id that comes twice in the updates stays twice.
+    frame = lambda rows: spark.createDataFrame(rows, "k string, v int")
+    table = write_bucketed(frame([("a", 1), ("b", 2), ("c", None), (None, 4)]), f"{scratch}/table", ["k"], 4)
+    frame([("b", 5), ("d", None), ("d", 6), (None, 7)]).write.parquet(f"{scratch}/updates")
+    updates = spark.read.parquet(f"{scratch}/updates")
+    assert upsert_bucketed(spark, table, updates, f"{scratch}/s1", stored) > 0
+    found = Counter((r.k, r.v) for r in spark.read.parquet(table).collect())
+    assert found == Counter([("a", 1), ("b", 5), ("c", None), ("d", None), ("d", 6), (None, 4), (None, 7)])
+    assert upsert_bucketed(spark, table, updates.limit(0), f"{scratch}/s2", stored) == 0

Upsert rows that are stored already without copying them (fct_orders_repair)

Symptom: Mending the orders fact reads 16.80 million rows for 1.71 million order changes.
Evidence: The faulty orders are written to a table, and the upsert then read that table only to write the same rows to a second one. The incremental night did the same for each gold table that it updates.
Fix: Callers say when updates are stored already, and the upsert reads them where they lie. Computed updates are still written first.
Effect: at 1 GB of input CPU 1543 -> 935 s, shuffle 4.71 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.87 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 355 -> 355 MB; at 6 GB of input CPU 5440 -> 3519 s, shuffle 30.99 -> 30.99 GB, spill 0.04 -> 0.04 GB, read 23.20 -> 22.78 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 1244 -> 1244 MB; with hot keys, at 1 GB of input CPU 937 -> 1176 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.77 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -423,7 +423,7 @@ def repair_fct_orders(spark: SparkSession, table: str, changes: DataFrame, feed:
     stored = spark.read.parquet(table).drop(BUCKET)
     found = find_differences(stored, spark.read.parquet(full), ["order_id"], ignore=[run_clock])
     faulty = spark.read.parquet(write_table(found, f"{staging}/faulty"))
-    upsert_bucketed(spark, table, faulty.drop("_stored"), f"{staging}/upsert")
+    upsert_bucketed(spark, table, faulty.drop("_stored"), f"{staging}/upsert", stored=True)
     references = ["customer_email", "baseline_price"]
     own = [c for c in stored.columns if c not in (run_clock, *references)]
     issue = F.when(F.col("_stored").isNull(), "missing").when(differs(own), "outdated_order").otherwise("outdated_reference")

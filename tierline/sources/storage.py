@@ -200,19 +200,22 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int,
     return path
 
 
-def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, staging: str) -> int:
+def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, staging: str, stored: bool = False) -> int:
     """Replace rows with the same key and insert the rest, rewriting only touched buckets.
 
     Spark cannot overwrite files it is reading, so the touched buckets are recomputed into
     ``staging`` (a fresh folder of this run, outside the table folder) and then published
-    with dynamic partition overwrite. The updates are staged there too, so they are computed once. Single writer; readers may see a half-published state while it runs.
+    with dynamic partition overwrite. The updates are staged there too, so they are computed once;
+    ``stored`` ones, which are read from a table as they are, need no copy. Single writer; readers may see a half-published state while it runs.
     Returns the number of rewritten buckets.
     """
     props = table_properties(spark, path)
     keys = props["bucket_keys"].split(",")
     buckets = int(props["buckets"])
-    updates.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").parquet(f"{staging}/updates")
-    tagged = spark.read.parquet(f"{staging}/updates")
+    tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    if not stored:
+        tagged.write.mode("overwrite").parquet(f"{staging}/updates")
+        tagged = spark.read.parquet(f"{staging}/updates")
     touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
